@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import entities as ent
-from usagelens.operators import loads, marts, metrics, quality
+from usagelens.operators import insights, loads, marts, metrics, model, quality
 from usagelens.operators import usage as use
+from usagelens.plans import collect, dashboard, refresh
+from usagelens.session import work_dir
 from usagelens.sources import docs, index, reports
 from usagelens.sources.tables import Warehouse
 
@@ -337,3 +339,119 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return quality.constraint_violations(wh.entities, wh.entity_types, wh.entity_stats,
                                          wh.entity_abilities, wh.usage_stats)
+
+
+# -- usage model --------------------------------------------------------------
+
+def training_set(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return model.training_set(m.fact, m.dim)
+
+
+def type_codes(spark: SparkSession, root: str) -> DataFrame:
+    return model.type_codes(training_set(spark, root))
+
+
+def model_features(spark: SparkSession, root: str) -> DataFrame:
+    return model.model_features(training_set(spark, root))
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return model.train_test_split(training_set(spark, root))
+
+
+def model_fallback(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return model.model_fallback(model.training_set(m.fact, m.dim), m.fact)
+
+
+def _forest(spark: SparkSession, root: str) -> model.UsageForest:
+    return model.UsageForest(training_set(spark, root))
+
+
+def usage_forest(spark: SparkSession, root: str) -> DataFrame:
+    return _forest(spark, root).test_predictions()
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return model.regression_metrics(_forest(spark, root).test_predictions())
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return _forest(spark, root).importances()
+
+
+def score_usage(spark: SparkSession, root: str) -> DataFrame:
+    return _forest(spark, root).scores()
+
+
+def underrated(spark: SparkSession, root: str) -> DataFrame:
+    return model.underrated(_forest(spark, root).scores())
+
+
+# -- insights and run records -------------------------------------------------
+
+def _analysis(spark: SparkSession, root: str) -> dashboard.Analysis:
+    m = Model(spark, root)
+    return dashboard.analyse(m.dim, m.fact, m.effectiveness)
+
+
+def strategic_insights(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.insight_lines(_analysis(spark, root))
+
+
+def insight_table(spark: SparkSession, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    return insights.insight_table(dashboard.insight_lines(_analysis(spark, root)),
+                                  generated_at or DEFAULT_AS_OF)
+
+
+def recommendations(spark: SparkSession, root: str) -> DataFrame:
+    a = _analysis(spark, root)
+    return insights.recommendations(a.top_usage, a.top_types, a.underrated)
+
+
+def etl_summary(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    m = Model(spark, root)
+    fact = m.fact
+    return insights.etl_summary(metrics.dimension_summary(m.dim), metrics.fact_summary(fact),
+                                metrics.top_viability(fact), as_of or DEFAULT_AS_OF)
+
+
+# -- whole runs that write tables ---------------------------------------------
+
+def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None,
+                  as_of: dt.datetime | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "refresh_marts")
+    return refresh.refresh_marts(spark, Warehouse(spark, root), out, as_of or DEFAULT_AS_OF)
+
+
+def collect_entities(spark: SparkSession, root: str, out_dir: str | None = None,
+                     as_of: dt.datetime | None = None, docs_root: str | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "collect_entities")
+    landed = Warehouse(spark, docs_root or root).entity_docs
+    return collect.collect_entities(spark, landed, Warehouse(spark, root), out, as_of or DEFAULT_AS_OF)
+
+
+def collect_usage(spark: SparkSession, root: str, out_dir: str | None = None,
+                  as_of: dt.datetime | None = None, reports_root: str | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "collect_usage")
+    landed = Warehouse(spark, reports_root or root).usage_reports
+    return collect.collect_usage(spark, landed, Warehouse(spark, root).usage_stats, out,
+                                 as_of or DEFAULT_AS_OF)
+
+
+def load_sufficiency(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    out = work_dir(spark, "loads")
+    ent_run = collect_entities(spark, root, f"{out}/entities", as_of)
+    use_run = collect_usage(spark, root, f"{out}/usage", as_of)
+    usage_after = Warehouse(spark, f"{out}/usage").usage_stats
+    return collect.load_sufficiency(spark, ent_run, use_run, usage_after)
+
+
+def dashboard_export(spark: SparkSession, root: str, out_dir: str | None = None,
+                     as_of: dt.datetime | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "dashboard_export")
+    marts_dir = f"{out}/marts"
+    refresh.refresh_marts(spark, Warehouse(spark, root), marts_dir, as_of or DEFAULT_AS_OF).collect()
+    schemas = {name: spark.read.parquet(f"{marts_dir}/{name}.parquet").schema for name in dashboard.DATASETS}
+    return dashboard.dashboard_export(spark, marts_dir, f"{out}/export", as_of or DEFAULT_AS_OF, schemas)
