@@ -18,7 +18,9 @@ from usagelens.operators import usage as use
 from usagelens.plans import collect, dashboard, refresh
 from usagelens.session import work_dir
 from usagelens.sources import docs, index, reports
-from usagelens.sources.tables import Warehouse
+from usagelens.sources.tables import Warehouse, table_glob
+from usagelens.streaming import entities as stream_entities
+from usagelens.streaming import usage as stream_usage
 
 # Fixed analysis time used when a job is run without one, so reruns agree.
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, 0, 0, 0)
@@ -455,3 +457,22 @@ def dashboard_export(spark: SparkSession, root: str, out_dir: str | None = None,
     refresh.refresh_marts(spark, Warehouse(spark, root), marts_dir, as_of or DEFAULT_AS_OF).collect()
     schemas = {name: spark.read.parquet(f"{marts_dir}/{name}.parquet").schema for name in dashboard.DATASETS}
     return dashboard.dashboard_export(spark, marts_dir, f"{out}/export", as_of or DEFAULT_AS_OF, schemas)
+
+
+# -- streams ------------------------------------------------------------------
+
+def stream_entity_docs(spark: SparkSession, root: str, out_dir: str | None = None,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "stream_entity_docs")
+    wh = Warehouse(spark, root)
+    base = {name: wh.table(name) for name in stream_entities.TABLES}
+    return stream_entities.stream_entity_docs(spark, table_glob(root, "entity_docs"), base, f"{out}/state",
+                                              f"{out}/checkpoint", as_of or DEFAULT_AS_OF)
+
+
+def stream_usage_reports(spark: SparkSession, root: str, out_dir: str | None = None,
+                         as_of: dt.datetime | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "stream_usage_reports")
+    return stream_usage.stream_usage_reports(spark, table_glob(root, "usage_reports"),
+                                             Warehouse(spark, root).usage_stats, f"{out}/state",
+                                             f"{out}/checkpoint", as_of or DEFAULT_AS_OF)

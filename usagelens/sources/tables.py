@@ -20,6 +20,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching exactly one table, file or folder.
+
+    The file stream source takes a folder, or a glob; a table stored as a
+    single Parquet file is streamed through a one-name glob.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table of a warehouse folder with its declared schema."""
