@@ -126,3 +126,74 @@ def top_total_stats(stats: DataFrame, k: int = 5) -> DataFrame:
     wide = with_stat_profile(_stat_means(stats, fill_zero=False))
     return top_k(wide, [F.col("total_stats").desc_nulls_last(), F.col("entity_id").asc()], k).select(
         "position", "entity_id", "total_stats", "hp", "attack", "defense")
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+
+NAME_KEY_SQL = "regexp_replace(lower({0}), '[^a-z0-9-]', '', 'g')"
+
+STAT_MEANS_CTE = """stat_means AS (
+  SELECT entity_id,
+    coalesce(avg(CASE WHEN stat_name = 'hp' THEN base_stat END), 0)::DOUBLE AS hp,
+    coalesce(avg(CASE WHEN stat_name = 'attack' THEN base_stat END), 0)::DOUBLE AS attack,
+    coalesce(avg(CASE WHEN stat_name = 'defense' THEN base_stat END), 0)::DOUBLE AS defense,
+    coalesce(avg(CASE WHEN stat_name = 'special-attack' THEN base_stat END), 0)::DOUBLE AS special_attack,
+    coalesce(avg(CASE WHEN stat_name = 'special-defense' THEN base_stat END), 0)::DOUBLE AS special_defense,
+    coalesce(avg(CASE WHEN stat_name = 'speed' THEN base_stat END), 0)::DOUBLE AS speed
+  FROM entity_stats GROUP BY entity_id)"""
+
+STAT_PROFILE_CTE = STAT_MEANS_CTE + """,
+stat_profile AS (
+  SELECT *, hp + attack + defense + special_attack + special_defense + speed AS total_stats,
+    (attack + defense) / 2 AS physical_power, (special_attack + special_defense) / 2 AS special_power,
+    (hp + defense + special_defense) / 3 AS bulk, (attack + special_attack) / 2 AS offensive_power
+  FROM stat_means)"""
+
+TYPE_SLOTS_CTE = """type_ranked AS (
+  SELECT entity_id, type_name, row_number() OVER (PARTITION BY entity_id ORDER BY slot) AS pos
+  FROM entity_types),
+type_slots AS (
+  SELECT entity_id, max(CASE WHEN pos = 1 THEN type_name END) AS primary_type,
+    max(CASE WHEN pos = 2 THEN type_name END) AS secondary_type, count(*) AS type_count
+  FROM type_ranked GROUP BY entity_id)"""
+
+CLEAN_ENTITIES_CTE = """clean_entities AS (
+  SELECT id AS entity_id, """ + NAME_KEY_SQL.format("name") + """ AS name_clean, name AS name_original,
+    height::DOUBLE / 10 AS height_m, weight::DOUBLE / 10 AS weight_kg,
+    coalesce(base_experience, 0) AS base_experience, order_id, is_default, created_at
+  FROM entities WHERE name IS NOT NULL)"""
+
+DIMENSION_CTES = ",\n".join([CLEAN_ENTITIES_CTE, STAT_PROFILE_CTE, TYPE_SLOTS_CTE]) + """,
+dim AS (
+  SELECT c.*, p.hp, p.attack, p.defense, p.special_attack, p.special_defense, p.speed, p.total_stats,
+    p.physical_power, p.special_power, p.bulk, p.offensive_power, s.primary_type, s.secondary_type,
+    CASE WHEN s.primary_type IS NOT NULL AND s.secondary_type IS NOT NULL
+         THEN s.primary_type || '/' || s.secondary_type ELSE s.primary_type END AS type_combination,
+    CASE WHEN c.entity_id <= 151 THEN 1 WHEN c.entity_id <= 251 THEN 2 WHEN c.entity_id <= 386 THEN 3
+         WHEN c.entity_id <= 493 THEN 4 WHEN c.entity_id <= 649 THEN 5 WHEN c.entity_id <= 721 THEN 6
+         WHEN c.entity_id <= 809 THEN 7 WHEN c.entity_id <= 905 THEN 8 ELSE 9 END AS generation,
+    coalesce(p.total_stats >= 600, false) AS is_legendary,
+    CASE WHEN p.total_stats >= 600 THEN 'Legendary' WHEN p.total_stats >= 520 THEN 'High'
+         WHEN p.total_stats >= 450 THEN 'Medium' WHEN p.total_stats >= 350 THEN 'Low'
+         ELSE 'Very Low' END AS stat_tier
+  FROM clean_entities c LEFT JOIN stat_profile p USING (entity_id) LEFT JOIN type_slots s USING (entity_id))"""
+
+CLEAN_ENTITIES_SQL = "WITH " + CLEAN_ENTITIES_CTE + " SELECT * FROM clean_entities"
+PIVOT_STATS_SQL = "WITH " + STAT_MEANS_CTE + " SELECT * FROM stat_means"
+ENTITY_STAT_PROFILE_SQL = "WITH " + STAT_PROFILE_CTE + " SELECT * FROM stat_profile"
+ENTITY_TYPE_SLOTS_SQL = "WITH " + TYPE_SLOTS_CTE + " SELECT * FROM type_slots"
+ENTITY_DIMENSION_SQL = "WITH " + DIMENSION_CTES + " SELECT * FROM dim"
+TOP_TOTAL_STATS_SQL = """
+WITH m AS (
+  SELECT entity_id,
+    avg(CASE WHEN stat_name = 'hp' THEN base_stat END)::DOUBLE AS hp,
+    avg(CASE WHEN stat_name = 'attack' THEN base_stat END)::DOUBLE AS attack,
+    avg(CASE WHEN stat_name = 'defense' THEN base_stat END)::DOUBLE AS defense,
+    avg(CASE WHEN stat_name = 'special-attack' THEN base_stat END)::DOUBLE AS special_attack,
+    avg(CASE WHEN stat_name = 'special-defense' THEN base_stat END)::DOUBLE AS special_defense,
+    avg(CASE WHEN stat_name = 'speed' THEN base_stat END)::DOUBLE AS speed
+  FROM entity_stats GROUP BY entity_id),
+t AS (SELECT *, hp + attack + defense + special_attack + special_defense + speed AS total_stats FROM m)
+SELECT row_number() OVER (ORDER BY total_stats DESC NULLS LAST, entity_id)::INT AS position,
+  entity_id, total_stats, hp, attack, defense
+FROM t ORDER BY total_stats DESC NULLS LAST, entity_id LIMIT 5"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions import round_half_away, trend_direction
 from usagelens.operators.ordering import top_k
+from usagelens.operators.usage import FACT_CTES
 
 # Weights of the type meta score: usage, viability and stat total (as percent of 600).
 SCORE_WEIGHTS = (0.4, 0.3, 0.3)
@@ -79,3 +80,45 @@ def top_types(effectiveness: DataFrame, k: int = 5) -> DataFrame:
              F.col("format").asc_nulls_last()]
     return top_k(effectiveness, order, k).select(
         "position", "primary_type", "format", "entity_count", "avg_usage", "type_meta_score")
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+
+MART_CTES = FACT_CTES + """,
+effectiveness AS (
+  SELECT primary_type, format, count(*) AS entity_count,
+    sum(usage_percentage)::DOUBLE / count(usage_percentage) AS avg_usage,
+    avg(viability_score) AS avg_viability, max(usage_percentage) AS max_usage,
+    avg(dim_total_stats) AS avg_base_stats
+  FROM matched GROUP BY primary_type, format),
+effectiveness_scored AS (
+  SELECT *, round((0.4 * avg_usage + 0.3 * avg_viability + 0.3 * (avg_base_stats / 600.0 * 100.0))
+                  ::DECIMAL(38, 18), 2)::DOUBLE AS type_meta_score
+  FROM effectiveness),
+monthly AS (
+  SELECT entity_name, format, month_year,
+    sum(usage_percentage)::DOUBLE / count(usage_percentage) AS usage_percentage,
+    avg(rank_position) AS rank_position, avg(viability_score) AS viability_score, count(*) AS fact_rows
+  FROM fact WHERE rank_position <= 20 GROUP BY entity_name, format, month_year),
+trends_base AS (
+  SELECT entity_name, format, month_year, usage_percentage, rank_position, viability_score,
+    lag(usage_percentage) OVER w AS previous_usage, lag(rank_position) OVER w AS previous_rank
+  FROM monthly
+  WINDOW w AS (PARTITION BY entity_name, format, month_year IS NULL ORDER BY month_year)),
+trends AS (
+  SELECT *, coalesce(usage_percentage - previous_usage, 0) AS usage_trend,
+    coalesce(previous_rank - rank_position, 0) AS rank_trend,
+    CASE WHEN coalesce(usage_percentage - previous_usage, 0) > 0.5 THEN 'Rising'
+         WHEN coalesce(usage_percentage - previous_usage, 0) < -0.5 THEN 'Falling'
+         ELSE 'Stable' END AS trend_direction
+  FROM trends_base)"""
+
+TYPE_EFFECTIVENESS_SQL = "WITH " + MART_CTES + " SELECT * FROM effectiveness_scored"
+MONTHLY_TOP_USAGE_SQL = "WITH " + MART_CTES + " SELECT * FROM monthly"
+META_TRENDS_SQL = "WITH " + MART_CTES + " SELECT * FROM trends"
+TOP_TYPES_SQL = "WITH " + MART_CTES + """
+SELECT row_number() OVER (ORDER BY type_meta_score DESC NULLS LAST, primary_type NULLS LAST,
+                                   format NULLS LAST)::INT AS position,
+  primary_type, format, entity_count, avg_usage, type_meta_score
+FROM effectiveness_scored
+ORDER BY type_meta_score DESC NULLS LAST, primary_type NULLS LAST, format NULLS LAST LIMIT 5"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import ratio, round_half_away
-from usagelens.operators.marts import mean_of_decimal
+from usagelens.operators.marts import MART_CTES, mean_of_decimal
 from usagelens.operators.ordering import top_k
 
 HIGH_USAGE = 10
@@ -297,3 +297,164 @@ def dashboard_kpis(fact: DataFrame, effectiveness: DataFrame, analysis_date: dt.
     )
     return agg.select(F.inline(rows))
 
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+
+def _with_marts(select: str) -> str:
+    return "WITH " + MART_CTES + "\n" + select
+
+
+DIMENSION_SUMMARY_SQL = _with_marts("""
+SELECT count(*) AS total_entities, count(DISTINCT primary_type) AS unique_primary_types,
+  count(DISTINCT generation) AS generations,
+  round(avg(total_stats)::DECIMAL(38, 18), 2)::DOUBLE AS avg_total_stats
+FROM dim""")
+
+FACT_SUMMARY_SQL = _with_marts("""
+SELECT count(*) AS total_usage_records, count(DISTINCT format) AS unique_formats,
+  count(DISTINCT entity_name) AS unique_entities,
+  round((sum(usage_percentage)::DOUBLE / count(usage_percentage))::DECIMAL(38, 18), 2)::DOUBLE AS avg_usage
+FROM fact""")
+
+TOP_VIABILITY_SQL = _with_marts("""
+SELECT row_number() OVER (ORDER BY viability_score DESC NULLS LAST, usage_id NULLS LAST,
+                                   entity_id NULLS LAST)::INT AS position,
+  usage_id, entity_id, entity_name, format, usage_percentage, viability_score
+FROM fact ORDER BY viability_score DESC NULLS LAST, usage_id NULLS LAST, entity_id NULLS LAST LIMIT 5""")
+
+TOP_USAGE_SQL = _with_marts("""
+SELECT row_number() OVER (ORDER BY usage_percentage DESC NULLS LAST, usage_id NULLS LAST,
+                                   entity_id NULLS LAST)::INT AS position,
+  usage_id, entity_name, usage_percentage, rank_position, viability_score
+FROM fact ORDER BY usage_percentage DESC NULLS LAST, usage_id NULLS LAST, entity_id NULLS LAST LIMIT 10""")
+
+USAGE_DISTRIBUTION_SQL = _with_marts("""
+SELECT count(*) AS row_count, sum(usage_percentage)::DOUBLE / count(usage_percentage) AS mean,
+  stddev_samp(usage_percentage::DOUBLE) AS std, min(usage_percentage)::DOUBLE AS min,
+  quantile_cont(usage_percentage::DOUBLE, 0.25) AS p25, quantile_cont(usage_percentage::DOUBLE, 0.5) AS p50,
+  quantile_cont(usage_percentage::DOUBLE, 0.75) AS p75, max(usage_percentage)::DOUBLE AS max,
+  quantile_cont(usage_percentage::DOUBLE, 0.99) AS p99
+FROM fact""")
+
+DIVERSITY_SCORE_SQL = _with_marts("""
+SELECT count(*) AS row_count, count(*) FILTER (WHERE usage_percentage >= 10) AS high_usage_count,
+  count(*) FILTER (WHERE usage_percentage >= 5 AND usage_percentage < 10) AS medium_usage_count,
+  (3 * count(*) FILTER (WHERE usage_percentage >= 10)
+   + 2 * count(*) FILTER (WHERE usage_percentage >= 5 AND usage_percentage < 10))::DOUBLE
+   / nullif(count(*), 0) * 100 AS diversity_score
+FROM fact""")
+
+TOP_TYPE_MIX_SQL = _with_marts("""
+, head AS (
+  SELECT * FROM with_types
+  ORDER BY usage_percentage DESC NULLS LAST, usage_id NULLS LAST, fact_entity_id NULLS LAST,
+           dim_entity_id NULLS LAST LIMIT 20),
+counts AS (SELECT primary_type, count(*) AS type_count FROM head WHERE primary_type IS NOT NULL
+           GROUP BY primary_type)
+SELECT row_number() OVER (ORDER BY type_count DESC, primary_type)::INT AS position, primary_type,
+  type_count, type_count / 20.0 * 100 AS share_percent
+FROM counts ORDER BY type_count DESC, primary_type LIMIT 5""")
+
+TYPE_COVERAGE_SQL = _with_marts("""
+SELECT u.n AS used_types, t.n AS total_types, u.n::DOUBLE / nullif(t.n, 0) * 100 AS coverage_percent
+FROM (SELECT count(DISTINCT coalesce(primary_type, chr(0) || 'null')) AS n FROM with_types) u,
+     (SELECT count(DISTINCT coalesce(primary_type, chr(0) || 'null')) AS n FROM dim) t""")
+
+
+def _histogram_sql(column: str, bins: int) -> str:
+    return _with_marts(f"""
+, v AS (SELECT {column}::DOUBLE AS x FROM fact WHERE {column} IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, avg(x) AS mean_value, (max(x) - min(x)) / {bins}.0 AS w
+      FROM v HAVING count(*) > 0),
+b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE least({bins}, floor((v.x - s.lo) / s.w)::INT + 1) END AS bin
+      FROM v, s),
+c AS (SELECT bin, count(*) AS row_count FROM b GROUP BY bin)
+SELECT g.bin::INT AS bin, s.lo + (g.bin - 1) * s.w AS lower, s.lo + g.bin * s.w AS upper,
+  coalesce(c.row_count, 0) AS row_count, s.mean_value
+FROM s, range(1, {bins} + 1) g(bin) LEFT JOIN c ON c.bin = g.bin""")
+
+
+USAGE_HISTOGRAM_SQL = _histogram_sql("usage_percentage", 30)
+VIABILITY_HISTOGRAM_SQL = _histogram_sql("viability_score", 20)
+
+STATS_USAGE_CORRELATION_SQL = _with_marts("""
+, p AS (SELECT dim_total_stats::DOUBLE AS x, usage_percentage::DOUBLE AS y FROM matched
+        WHERE dim_total_stats IS NOT NULL AND usage_percentage IS NOT NULL)
+SELECT count(*) AS pair_count,
+  CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+       THEN greatest(-1.0, least(1.0, covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)))) END AS correlation
+FROM p""")
+
+TREND_DIRECTION_SHARE_SQL = _with_marts("""
+SELECT trend_direction, count(*) AS row_count, count(*) * 100.0 / sum(count(*)) OVER () AS percent
+FROM trends GROUP BY trend_direction""")
+
+CENTRALIZATION_SQL = _with_marts("""
+, a AS (SELECT count(*) FILTER (WHERE usage_percentage >= 10) AS high_count, count(*) AS total_count FROM fact)
+SELECT high_count, total_count, high_count::DOUBLE / nullif(total_count, 0) AS high_share,
+  CASE WHEN total_count = 0 THEN NULL WHEN high_count::DOUBLE / total_count < 0.1 THEN 'Centralized'
+       ELSE 'Diverse' END AS label
+FROM a""")
+
+TABLE_COUNTS_SQL = """
+SELECT 'entities' AS table_name, count(*) AS row_count FROM entities
+UNION ALL SELECT 'entity_types', count(*) FROM entity_types
+UNION ALL SELECT 'entity_stats', count(*) FROM entity_stats
+UNION ALL SELECT 'entity_abilities', count(*) FROM entity_abilities
+UNION ALL SELECT 'usage_stats', count(*) FROM usage_stats"""
+
+USAGE_INVENTORY_SQL = """
+SELECT count(*) AS total_records, count(DISTINCT entity_name) AS unique_entities,
+  count(DISTINCT format) AS unique_formats, count(DISTINCT month_year) AS unique_months
+FROM usage_stats"""
+
+ENTITY_PROFILE_SQL = """
+SELECT count(*) AS entity_count, avg(height) AS avg_height, avg(weight) AS avg_weight,
+  min(id) AS min_id, max(id) AS max_id
+FROM entities"""
+
+TYPE_DISTRIBUTION_SQL = """
+SELECT type_name, count(*) AS entity_count,
+  row_number() OVER (ORDER BY count(*) DESC, type_name NULLS LAST)::INT AS position
+FROM entity_types GROUP BY type_name"""
+
+DAILY_SUMMARY_SQL = """
+SELECT DATE '2026-02-01' AS run_date, count(*) AS total_entities,
+  round(avg(e.height)::DECIMAL(38, 18), 2)::DOUBLE AS avg_height,
+  round(avg(e.weight)::DECIMAL(38, 18), 2)::DOUBLE AS avg_weight,
+  count(DISTINCT t.type_name) AS unique_types
+FROM entities e LEFT JOIN entity_types t ON e.id = t.entity_id"""
+
+FORMAT_DISTRIBUTION_SQL = """
+SELECT format, count(*) AS entity_count,
+  sum(usage_percentage)::DOUBLE / nullif(count(usage_percentage), 0) AS avg_usage,
+  row_number() OVER (ORDER BY count(*) DESC, format NULLS LAST)::INT AS position
+FROM usage_stats GROUP BY format"""
+
+RANK_LEADERBOARD_SQL = """
+SELECT row_number() OVER (ORDER BY usage_percentage DESC NULLS LAST, id)::INT AS position,
+  id, entity_name, format, usage_percentage, rank_position
+FROM usage_stats WHERE rank_position <= 10
+ORDER BY usage_percentage DESC NULLS LAST, id LIMIT 10"""
+
+VIABLE_SHARE_SQL = """
+SELECT count(DISTINCT entity_name) AS total_tracked,
+  count(*) FILTER (WHERE usage_percentage >= 10) AS viable_rows,
+  round((count(*) FILTER (WHERE usage_percentage >= 10)::DOUBLE
+         / nullif(count(DISTINCT entity_name), 0) * 100)::DECIMAL(38, 18), 1)::DOUBLE AS diversity_percent
+FROM usage_stats"""
+
+DASHBOARD_KPIS_SQL = _with_marts("""
+, a AS (SELECT count(*) AS n, count(*) FILTER (WHERE usage_percentage >= 10) AS high,
+               sum(usage_percentage)::DOUBLE / count(usage_percentage) AS mean,
+               max(usage_percentage)::DOUBLE AS top FROM fact),
+t AS (SELECT count(*) AS types FROM effectiveness_scored)
+SELECT m.metric, m.value, m.numeric_value FROM a, t, LATERAL (VALUES
+  ('total_entity_tracked', a.n::VARCHAR, a.n::DOUBLE),
+  ('high_usage_entity', a.high::VARCHAR, a.high::DOUBLE),
+  ('average_usage_percentage', a.mean::VARCHAR, a.mean),
+  ('meta_leader_usage', a.top::VARCHAR, a.top),
+  ('types_represented', t.types::VARCHAR, t.types::DOUBLE),
+  ('analysis_date', '2026-02-01', NULL::DOUBLE)) m(metric, value, numeric_value)
+WHERE a.n > 0""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from usagelens.functions import ratio
 from usagelens.operators.entities import STAT_COLUMNS
 from usagelens.operators.ordering import top_k
+from usagelens.operators.usage import FACT_CTES
 
 ROW_KEY = ("usage_id", "fact_entity_id", "dim_entity_id")
 FEATURES = ("total_stats", *STAT_COLUMNS, "generation", "type_encoded", "offensive_ratio",
@@ -176,3 +177,19 @@ def underrated(scores: DataFrame, k: int = 5) -> DataFrame:
     order = [F.col("predicted_usage").desc(), *[F.col(c).asc_nulls_last() for c in ROW_KEY]]
     return top_k(scores.where(F.col("predicted_usage") > F.col("usage_percentage")), order, k).select(
         "position", *ROW_KEY, "entity_name", "usage_percentage", "predicted_usage")
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+
+TRAINING_SET_SQL = "WITH " + FACT_CTES + """
+SELECT f.usage_id, f.entity_id AS fact_entity_id, d.entity_id AS dim_entity_id, f.entity_name, f.format,
+  f.month_year, f.usage_percentage::DOUBLE AS usage_percentage, d.total_stats, d.hp, d.attack, d.defense,
+  d.special_attack, d.special_defense, d.speed, d.primary_type, d.generation
+FROM fact f JOIN dim d ON f.entity_name = d.name_clean"""
+
+TYPE_CODES_SQL = "WITH " + FACT_CTES + """,
+t AS (SELECT DISTINCT d.primary_type FROM fact f JOIN dim d ON f.entity_name = d.name_clean)
+SELECT primary_type, (row_number() OVER (ORDER BY primary_type) - 1)::INT AS type_encoded
+FROM t WHERE primary_type IS NOT NULL
+UNION ALL
+SELECT NULL, (SELECT count(*) FROM t WHERE primary_type IS NOT NULL)::INT FROM t WHERE primary_type IS NULL"""

@@ -169,3 +169,36 @@ def raise_on_failure(checks: DataFrame) -> None:
     failed = [r["check"] for r in checks.where(F.col("passed") == F.lit(False)).select("check").collect()]
     if failed:
         raise RuntimeError(f"quality checks failed: {', '.join(failed)}")
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+
+COMPLETENESS_GATE_SQL = """
+WITH a AS (SELECT count(*) AS n, count(height) AS h, count(weight) AS w FROM entities)
+SELECT 'entity_count' AS "check", n::DOUBLE AS observed, 1.0 AS threshold, n >= 1 AS passed FROM a
+UNION ALL
+SELECT 'completeness_ratio', least(h, w)::DOUBLE / nullif(n, 0), 0.9,
+  coalesce(least(h, w)::DOUBLE / nullif(n, 0) >= 0.9, false) FROM a"""
+
+BLANK_NAME_GATE_SQL = """
+SELECT 'blank_names' AS "check", count(*) FILTER (WHERE name IS NULL OR name = '')::DOUBLE AS observed,
+  0.0 AS threshold, count(*) FILTER (WHERE name IS NULL OR name = '') = 0 AS passed
+FROM entities"""
+
+USAGE_GATE_SQL = """
+WITH a AS (SELECT count(*) AS n, count(DISTINCT entity_name) AS names, max(usage_percentage) AS hi,
+                  min(usage_percentage) AS lo, count(DISTINCT format) AS formats,
+                  sum(usage_percentage)::DOUBLE / nullif(count(usage_percentage), 0) AS mean
+           FROM usage_stats)
+SELECT 'total_records' AS "check", n::DOUBLE AS observed, 100.0 AS threshold, n >= 100 AS passed FROM a
+UNION ALL SELECT 'unique_entities', names::DOUBLE, 50.0, names >= 50 FROM a
+UNION ALL SELECT 'max_usage', hi::DOUBLE, 100.0, coalesce(hi > 0 AND hi <= 100, false) FROM a
+UNION ALL SELECT 'min_usage', lo::DOUBLE, 0.0, coalesce(lo >= 0, false) FROM a
+UNION ALL SELECT 'unique_formats', formats::DOUBLE, NULL, NULL FROM a
+UNION ALL SELECT 'avg_usage', mean, NULL, NULL FROM a"""
+
+FRESHNESS_SQL = """
+SELECT TIMESTAMP '2026-02-01 00:00:00' AS as_of,
+  count(*) FILTER (WHERE created_at >= TIMESTAMP '2026-02-01 00:00:00' - INTERVAL 1 DAY) AS recent_count,
+  count(*) AS total_count
+FROM usage_stats"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import meta_dominance, name_key, usage_tier
+from usagelens.operators.entities import DIMENSION_CTES, NAME_KEY_SQL
 
 # Weights of the viability score: (100 - rank) * RANK_WEIGHT + usage * USAGE_WEIGHT.
 RANK_WEIGHT = Decimal("0.3")
@@ -174,3 +175,58 @@ def name_key_collisions(entities: DataFrame, usage: DataFrame, keep_hyphen: bool
     return keys.join(usage_rows, "name_key", "left").select(
         "name_key", "entity_count", "entity_ids",
         F.coalesce(F.col("usage_rows"), F.lit(0).cast("bigint")).alias("usage_rows"))
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+
+CLEAN_USAGE_CTE = """clean_usage AS (
+  SELECT id AS usage_id, """ + NAME_KEY_SQL.format("entity_name") + """ AS entity_name_clean,
+    entity_name AS entity_name_original, upper(format) AS format, usage_percentage, rank_position,
+    month_year, coalesce(raw_count, 0)::BIGINT AS raw_count, created_at,
+    CASE WHEN usage_percentage >= 20 THEN 'S-Tier' WHEN usage_percentage >= 10 THEN 'A-Tier'
+         WHEN usage_percentage >= 5 THEN 'B-Tier' WHEN usage_percentage >= 1 THEN 'C-Tier'
+         ELSE 'D-Tier' END AS usage_tier,
+    round((100 - rank_position::DECIMAL(12, 0)) * 0.3 + usage_percentage * 0.7, 2)::DOUBLE AS viability_score
+  FROM usage_stats
+  WHERE entity_name IS NOT NULL AND format IS NOT NULL AND usage_percentage IS NOT NULL
+    AND usage_percentage BETWEEN 0 AND 100)"""
+
+FACT_CTES = DIMENSION_CTES + ",\n" + CLEAN_USAGE_CTE + """,
+fact AS (
+  SELECT u.usage_id, d.entity_id, u.entity_name_clean AS entity_name, u.format, u.month_year,
+    u.usage_percentage, u.rank_position, u.raw_count, u.usage_tier, u.viability_score,
+    coalesce(d.generation, 0) AS generation, coalesce(d.stat_tier, 'Unknown') AS stat_tier,
+    coalesce(d.total_stats, 0)::DOUBLE AS total_stats, u.created_at,
+    CASE WHEN u.usage_percentage >= 30 THEN 'Dominant' WHEN u.usage_percentage >= 20 THEN 'Popular'
+         WHEN u.usage_percentage >= 10 THEN 'Viable' WHEN u.usage_percentage >= 5 THEN 'Niche'
+         ELSE 'Rare' END AS meta_dominance,
+    (100 - u.rank_position)::DOUBLE AS rank_percentile
+  FROM clean_usage u LEFT JOIN dim d ON u.entity_name_clean = d.name_clean),
+matched AS (
+  SELECT f.usage_id, f.entity_id, f.format, f.usage_percentage, f.viability_score, d.primary_type,
+    d.total_stats AS dim_total_stats
+  FROM fact f JOIN dim d ON f.entity_id = d.entity_id),
+with_types AS (
+  SELECT f.usage_id, f.entity_id AS fact_entity_id, d.entity_id AS dim_entity_id, f.entity_name, f.format,
+    f.month_year, f.usage_percentage, d.primary_type, d.secondary_type, d.total_stats AS dim_total_stats
+  FROM fact f LEFT JOIN dim d ON f.entity_name = d.name_clean)"""
+
+CLEAN_USAGE_SQL = "WITH " + CLEAN_USAGE_CTE + " SELECT * FROM clean_usage"
+USAGE_FACT_SQL = "WITH " + FACT_CTES + " SELECT * FROM fact"
+MATCHED_USAGE_SQL = "WITH " + FACT_CTES + " SELECT * FROM matched"
+USAGE_WITH_TYPES_SQL = "WITH " + FACT_CTES + " SELECT * FROM with_types"
+NORMALIZE_NAMES_SQL = """
+WITH names AS (
+  SELECT name, true AS e, false AS u FROM entities WHERE name IS NOT NULL
+  UNION ALL SELECT entity_name, false, true FROM usage_stats WHERE entity_name IS NOT NULL)
+SELECT name, """ + NAME_KEY_SQL.format("name") + """ AS name_key, bool_or(e) AS in_entities,
+  bool_or(u) AS in_usage
+FROM names GROUP BY name"""
+NAME_KEY_COLLISIONS_SQL = "WITH " + CLEAN_USAGE_CTE + """,
+keys AS (
+  SELECT """ + NAME_KEY_SQL.format("name") + """ AS name_key, count(DISTINCT id) AS entity_count,
+    list_sort(list(DISTINCT id)) AS entity_ids
+  FROM entities WHERE name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT id) >= 2)
+SELECT k.name_key, k.entity_count, k.entity_ids,
+  (SELECT count(*) FROM clean_usage u WHERE u.entity_name_clean = k.name_key) AS usage_rows
+FROM keys k"""

@@ -8,6 +8,7 @@ session has none (a local run or a test).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    A local-mode session without a checkpoint folder gets a new temporary
+    one; on a cluster the folder must be configured, because a machine-local
+    folder is not visible to the executors.
+    """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="usagelens-"))
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
