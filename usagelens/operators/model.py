@@ -24,7 +24,7 @@ FEATURES = ("total_stats", *STAT_COLUMNS, "generation", "type_encoded", "offensi
 SEED = 42
 TEST_FRACTION = 0.3
 NUM_TREES = 100
-MAX_DEPTH = 12
+MAX_DEPTH = 10
 MIN_MATCHED_ROWS = 5
 HIGH_USAGE = 10
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import strip_text, try_cast
+from usagelens.sources.tables import spread
 
 HEADER_MARKER = "| Rank | Entity"
 TOTAL_MARKER = "Total battles:"
@@ -72,7 +73,7 @@ def _report_lines(reports: DataFrame, header_marker: str) -> DataFrame:
     evaluated once per file rather than once per emitted line, and the file
     text is not carried past the explode.
     """
-    per_file = reports.select(
+    per_file = spread(reports).select(
         "report_path", "fetched_at",
         F.sha2(F.col("content"), 256).alias("content_hash"),
         F.transform(F.split(F.col("content"), "\n"), strip_text).alias("lines"))
