@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows on Spark as the SQL gives on DuckDB."""
+"""Each query with result SQL gives the same rows on Spark as the SQL gives on DuckDB."""
 
 from __future__ import annotations
 

@@ -250,6 +250,12 @@ def viable_share(spark: SparkSession, root: str) -> DataFrame:
     return metrics.viable_share(Warehouse(spark, root).usage_stats)
 
 
+def usage_digest(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    usage = Warehouse(spark, root).usage_stats
+    return insights.usage_digest(metrics.rank_leaderboard(usage, 10, 10), metrics.format_distribution(usage),
+                                 usage, as_of or DEFAULT_AS_OF)
+
+
 # -- landed files and keyed loads ---------------------------------------------
 
 def decode_entity_docs(spark: SparkSession, root: str) -> DataFrame:

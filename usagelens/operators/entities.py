@@ -128,7 +128,7 @@ def top_total_stats(stats: DataFrame, k: int = 5) -> DataFrame:
         "position", "entity_id", "total_stats", "hp", "attack", "defense")
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+# -- result SQL for DuckDB, over views named after the raw tables ---------------
 
 NAME_KEY_SQL = "regexp_replace(lower({0}), '[^a-z0-9-]', '', 'g')"
 

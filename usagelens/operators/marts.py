@@ -82,7 +82,7 @@ def top_types(effectiveness: DataFrame, k: int = 5) -> DataFrame:
         "position", "primary_type", "format", "entity_count", "avg_usage", "type_meta_score")
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+# -- result SQL for DuckDB, over views named after the raw tables ---------------
 
 MART_CTES = FACT_CTES + """,
 effectiveness AS (

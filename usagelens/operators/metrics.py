@@ -299,7 +299,7 @@ def dashboard_kpis(fact: DataFrame, effectiveness: DataFrame, analysis_date: dt.
 
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+# -- result SQL for DuckDB, over views named after the raw tables ---------------
 
 def _with_marts(select: str) -> str:
     return "WITH " + MART_CTES + "\n" + select

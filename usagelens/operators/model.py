@@ -3,7 +3,7 @@
 Training data stays distributed: features are built with column
 expressions, the split is a hash of each row's key, and the forest is fitted
 by Spark ML across the cluster.  Only model metadata (feature importances)
-and small results reach the driver.
+and small results reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -179,7 +179,7 @@ def underrated(scores: DataFrame, k: int = 5) -> DataFrame:
         "position", *ROW_KEY, "entity_name", "usage_percentage", "predicted_usage")
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+# -- result SQL for DuckDB, over views named after the raw tables ---------------
 
 TRAINING_SET_SQL = "WITH " + FACT_CTES + """
 SELECT f.usage_id, f.entity_id AS fact_entity_id, d.entity_id AS dim_entity_id, f.entity_name, f.format,

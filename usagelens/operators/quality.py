@@ -105,7 +105,7 @@ def _count_if(df: DataFrame, cond: Column) -> DataFrame:
 
 def constraint_violations(entities: DataFrame, types: DataFrame, stats: DataFrame,
                           abilities: DataFrame, usage: DataFrame) -> DataFrame:
-    """Rows breaking each declared key, uniqueness, not-null, length and reference rule.
+    """Rows breaking each declared key, uniqueness, not-null, length and foreign-key rule.
 
     One row per rule, always present.  Every rule is a grouped count or a
     filter count; nothing is collected.
@@ -171,7 +171,7 @@ def raise_on_failure(checks: DataFrame) -> None:
         raise RuntimeError(f"quality checks failed: {', '.join(failed)}")
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+# -- result SQL for DuckDB, over views named after the raw tables ---------------
 
 COMPLETENESS_GATE_SQL = """
 WITH a AS (SELECT count(*) AS n, count(height) AS h, count(weight) AS w FROM entities)

@@ -177,7 +177,7 @@ def name_key_collisions(entities: DataFrame, usage: DataFrame, keep_hyphen: bool
         F.coalesce(F.col("usage_rows"), F.lit(0).cast("bigint")).alias("usage_rows"))
 
 
-# -- reference SQL (DuckDB, over views named after the raw tables) -------------
+# -- result SQL for DuckDB, over views named after the raw tables ---------------
 
 CLEAN_USAGE_CTE = """clean_usage AS (
   SELECT id AS usage_id, """ + NAME_KEY_SQL.format("entity_name") + """ AS entity_name_clean,

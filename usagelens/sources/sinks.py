@@ -46,7 +46,7 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` as a CSV dataset with a header line in each part file.
 
     The dataset is a folder named ``file_name``; every task writes its own
-    part, so no single task or the driver ever holds the whole table.
+    part, so no single task or the Spark driver ever holds the whole table.
     Nested columns are written as JSON text.
     """
     flat = df
