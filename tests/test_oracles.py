@@ -53,6 +53,8 @@ ORACLES = {
     "freshness": (jobs.freshness, quality.FRESHNESS_SQL),
     "discover_periods": (jobs.discover_periods, index.DISCOVER_PERIODS_SQL),
     "training_set": (jobs.training_set, model.TRAINING_SET_SQL),
+    "constraint_violations": (jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
+    "ingest_manifest": (jobs.ingest_manifest, index.INGEST_MANIFEST_SQL),
     "type_codes": (jobs.type_codes, model.TYPE_CODES_SQL),
 }
 

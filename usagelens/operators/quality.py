@@ -202,3 +202,39 @@ SELECT TIMESTAMP '2026-02-01 00:00:00' AS as_of,
   count(*) FILTER (WHERE created_at >= TIMESTAMP '2026-02-01 00:00:00' - INTERVAL 1 DAY) AS recent_count,
   count(*) AS total_count
 FROM usage_stats"""
+
+
+def _key_violation_sql(table: str, key: list[str]) -> str:
+    cols = ", ".join(key)
+    nulls = " OR ".join(f"{k} IS NULL" for k in key)
+    return (f"(SELECT coalesce(sum(n) FILTER (WHERE null_key OR n > 1), 0) FROM "
+            f"(SELECT count(*) AS n, bool_or({nulls}) AS null_key FROM {table} GROUP BY {cols}))")
+
+
+def _orphan_sql(table: str) -> str:
+    return (f"(SELECT count(*) FROM {table} c WHERE c.entity_id IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM entities e WHERE e.id = c.entity_id))")
+
+
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, ({expr})::BIGINT AS violating_rows" for rule, expr in [
+        ("entities_pk", _key_violation_sql("entities", ["id"])),
+        ("entities_name_null", "(SELECT count(*) FROM entities WHERE name IS NULL)"),
+        ("entities_name_length", "(SELECT count(*) FROM entities WHERE length(name) > 100)"),
+        ("types_pk", _key_violation_sql("entity_types", ["entity_id", "slot"])),
+        ("stats_pk", _key_violation_sql("entity_stats", ["entity_id", "stat_name"])),
+        ("abilities_pk", _key_violation_sql("entity_abilities", ["entity_id", "ability_id", "slot"])),
+        ("types_fk", _orphan_sql("entity_types")),
+        ("stats_fk", _orphan_sql("entity_stats")),
+        ("abilities_fk", _orphan_sql("entity_abilities")),
+        ("usage_pk", _key_violation_sql("usage_stats", ["id"])),
+        ("usage_key_unique", _key_violation_sql(
+            "(SELECT * FROM usage_stats WHERE entity_name IS NOT NULL AND format IS NOT NULL "
+            "AND month_year IS NOT NULL)", ["entity_name", "format", "month_year"])),
+        ("usage_name_length", "(SELECT count(*) FROM usage_stats WHERE length(entity_name) > 100)"),
+        ("usage_format_length", "(SELECT count(*) FROM usage_stats WHERE length(format) > 50)"),
+        ("usage_month_length", "(SELECT count(*) FROM usage_stats WHERE length(month_year) > 7)"),
+        ("name_key_collision", "(SELECT coalesce(sum(n) FILTER (WHERE ids >= 2), 0) FROM (SELECT "
+         "regexp_replace(lower(name), '[^a-z0-9-]', '', 'g') AS k, count(DISTINCT id) AS ids, count(*) AS n "
+         "FROM entities WHERE name IS NOT NULL GROUP BY 1))"),
+    ])
