@@ -129,7 +129,7 @@ class UsageForest:
             forest = RandomForestRegressor(
                 featuresCol="features_vec", labelCol="label", predictionCol="predicted_usage",
                 numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed,
-                featureSubsetStrategy="all", subsamplingRate=1.0)
+                featureSubsetStrategy="all", subsamplingRate=1.0, maxMemoryInMB=1024, cacheNodeIds=True)
             self.model = forest.fit(train)
         return self.model
 
