@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from usagelens.llm.common import read
 
 SLOTS = 1 << 18
+#: What a word counts, whatever its number; shares of shapes add up to SHAPE_VALUE.
+WORD_VALUE, SHAPE_VALUE = 0.15, 4.0
 #: Grades of the rated documents: toxic, poorly written, good.
 TOXIC, POOR, GOOD = 0, 1, 2
 OUTSIDE = re.compile(r"^\W+|\W+$")
@@ -36,8 +38,8 @@ class Fit:
     #: Rated rows that take part, at most, chosen by a hash of their id and text.
     rows: int = 8000
     passes: int = 8
-    rate: float = 0.2
-    l1: float = 0.3
+    rate: float = 0.4
+    l1: float = 5.0
 
 
 class Features(dict):
@@ -56,7 +58,7 @@ class Features(dict):
         return found
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Slots and values of a text: 1 for a word that occurs, and the shares of shapes and of repeated words."""
+        """Slots and values of a text: its words, the shares of their shapes, and the share of words said twice in a row."""
         written = (text or "").split()
         if not written:
             return np.zeros(0, np.int64), np.zeros(0)
@@ -69,7 +71,7 @@ class Features(dict):
         shares = np.bincount(at, list(counts.values())) / len(written)
         again = sum(map(eq, written, written[1:])) / len(written)
         return (np.concatenate([words, shapes, [SLOTS]]),
-                np.concatenate([np.ones(len(words)), 4 * shares, [4 * again]]))
+                np.concatenate([np.full(len(words), WORD_VALUE), SHAPE_VALUE * shares, [SHAPE_VALUE * again]]))
 
 
 @dataclass(frozen=True)
