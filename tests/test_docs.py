@@ -39,12 +39,27 @@ def rows(spark, items):
 
 def test_decode_flags_unparseable_bodies(spark):
     df = rows(spark, [(1, T0, body(1)), (2, T0, body(2)[:40]), (3, T0, "<html>502 Bad Gateway</html>"),
-                      (4, T0, body(4) + " trailing"), (5, T0, body(5, height=...))])
+                      (4, T0, body(4) + " trailing"), (5, T0, body(5, height=...)),
+                      (6, T0, body(6) + " " + body(6)), (7, T0, body(7) + " x}"),
+                      (8, T0, body(8) + "," + body(8)), (9, T0, body("nine", height="tall"))])
     got = {r.entity_id: r for r in docs.decode_entity_docs(df).collect()}
     assert got[1].parsed and got[1].n_types == 1 and got[1].n_stats == 6 and got[1].order_id == 1
     assert not got[2].parsed and got[2].id is None and got[2].n_types is None
     assert not got[3].parsed and not got[4].parsed
     assert got[5].parsed and got[5].height is None
+    assert not got[6].parsed and not got[7].parsed and not got[8].parsed
+    assert got[9].parsed and got[9].id is None and got[9].name == "emberfox" and got[9].n_stats == 6
+
+
+def test_children_may_hold_nulls_but_lack_no_key(spark):
+    stat = {"base_stat": None, "effort": None, "stat": {"name": "hp", "url": None}}
+    ability = {"ability": {"name": None, "url": f"{URL}/ability/66/"}, "is_hidden": None, "slot": 1}
+    lacking = {k: v for k, v in stat.items() if k != "effort"}
+    df = rows(spark, [(1, T0, body(1, stats=[stat], abilities=[ability])), (2, T0, body(2, stats=[lacking])),
+                      (3, T0, body(3, abilities=[{**ability, "slot": None}])),
+                      (4, T0, body(4, types=[{"slot": 1, "type": {"url": f"{URL}/type/10/"}}]))])
+    got = sorted((r.entity_id, r.reason) for r in docs.quarantine_entity_docs(df).collect())
+    assert got == [(2, "missing_field"), (3, "missing_field"), (4, "missing_field")]
 
 
 def test_quarantine_first_broken_rule(spark):

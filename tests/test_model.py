@@ -64,6 +64,24 @@ def test_forest_laws_and_planted_signal(spark):
     assert sorted(preds) == sorted(again)                    # same data and seed, same model
 
 
+def test_forest_ignores_session_settings(spark):
+    t = _training(spark, 200)
+    first = sorted(model.UsageForest(t, num_trees=5).test_predictions().collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert sorted(model.UsageForest(t.repartition(5), num_trees=5).test_predictions().collect()) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_too_few_rows_fit_nothing(spark):
+    for n in (0, 4):
+        forest = model.UsageForest(_training(spark, 5).where(F.col("usage_id") < n))
+        assert forest.test_predictions().count() == forest.scores().count() == forest.importances().count() == 0
+        assert model.regression_metrics(forest.test_predictions()).first().test_rows == 0
+
+
 def test_constant_labels_give_null_r2(spark):
     preds = spark.createDataFrame([(1, 1, 1, 2.0, 2.0), (2, 2, 2, 2.0, 3.0)],
                                   "usage_id long, fact_entity_id long, dim_entity_id long, label double, "

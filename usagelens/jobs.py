@@ -18,6 +18,7 @@ from usagelens.operators import usage as use
 from usagelens.plans import collect, dashboard, refresh
 from usagelens.session import work_dir
 from usagelens.sources import docs, index, reports
+from usagelens.sources.sinks import read_written, write_table
 from usagelens.sources.tables import Warehouse, table_glob
 from usagelens.streaming import entities as stream_entities
 from usagelens.streaming import usage as stream_usage
@@ -374,7 +375,9 @@ def model_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, root: str) -> model.UsageForest:
-    return model.UsageForest(training_set(spark, root))
+    out = work_dir(spark, "usage_forest")
+    write_table(training_set(spark, root), out, "training_set")
+    return model.UsageForest(read_written(spark, out, "training_set"))
 
 
 def usage_forest(spark: SparkSession, root: str) -> DataFrame:

@@ -66,24 +66,24 @@ def top_usage(fact: DataFrame, k: int = 10) -> DataFrame:
 def usage_distribution(fact: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles and 99th percentile.
 
-    The exact percentile keeps one counter per distinct value; usage has four
-    decimals within 0..100, so there are at most about a million of them and
-    the buffer stays bounded whatever the row count.  ``approximate=True``
+    The exact percentile is taken over the distinct values and their counts;
+    usage has four decimals within 0..100, so there are at most about a
+    million of them whatever the row count.  ``approximate=True``
     uses a quantile sketch with rank error 1/accuracy instead.
     """
     x = F.col("usage_percentage").cast("double")
     if approximate:
-        q = F.percentile_approx(x, list(QUANTILES), accuracy)
+        quantiles = fact.agg(F.percentile_approx(x, list(QUANTILES), accuracy).alias("_q"))
     else:
-        q = F.percentile(x, F.array(*[F.lit(v) for v in QUANTILES]))
+        values = fact.groupBy(x.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        quantiles = values.agg(F.percentile("value", F.array(*map(F.lit, QUANTILES)), "rows").alias("_q"))
     agg = fact.agg(
         F.count(F.lit(1)).alias("row_count"),
         mean_of_decimal(F.col("usage_percentage")).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
-        q.alias("_q"),
         F.max(x).alias("max"),
-    )
+    ).crossJoin(quantiles)
     cols = [F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(QUANTILE_COLUMNS)]
     return agg.select("row_count", "mean", "std", "min", *cols[:3], "max", cols[3])
 

@@ -24,7 +24,10 @@ FEATURES = ("total_stats", *STAT_COLUMNS, "generation", "type_encoded", "offensi
 SEED = 42
 TEST_FRACTION = 0.3
 NUM_TREES = 100
-MAX_DEPTH = 10
+#: The deepest trees that Spark ML grows; in effect they end where the data does.
+MAX_DEPTH = 30
+#: Partitions of the training data.  The bootstrap depends on them, so they are part of the model, not of the session.
+PARTITIONS = 16
 MIN_MATCHED_ROWS = 5
 HIGH_USAGE = 10
 
@@ -58,8 +61,8 @@ def type_codes(training: DataFrame) -> DataFrame:
     return coded.unionByName(null_code)
 
 
-def model_features(training: DataFrame) -> DataFrame:
-    """Twelve numeric features (nulls and undefined ratios become 0) and the usage label."""
+def model_features(training: DataFrame, *carried: str) -> DataFrame:
+    """Twelve numeric features (nulls and undefined ratios become 0), the usage label and the ``carried`` columns."""
     codes = type_codes(training)
     t = training.join(codes, training["primary_type"].eqNullSafe(codes["primary_type"]), "left").drop(
         codes["primary_type"])
@@ -76,7 +79,7 @@ def model_features(training: DataFrame) -> DataFrame:
     }
     feats = F.array(*[F.coalesce(F.nanvl(values[n].cast("double"), F.lit(0.0)), F.lit(0.0))
                       for n in FEATURES])
-    return t.select(*ROW_KEY, feats.alias("features"), F.col("usage_percentage").alias("label"))
+    return t.select(*ROW_KEY, feats.alias("features"), F.col("usage_percentage").alias("label"), *carried)
 
 
 def split_column(seed: int = SEED, test_fraction: float = TEST_FRACTION) -> F.Column:
@@ -105,36 +108,44 @@ def model_fallback(training: DataFrame, fact: DataFrame, min_rows: int = MIN_MAT
 class UsageForest:
     """A 100-tree regression forest predicting usage from the twelve features.
 
-    ``fit`` trains on the 'train' split.  Rows are hash-partitioned by key and
-    sorted within partitions first, so the bootstrap samples, and with them
-    the model, are the same on every run over the same data and settings.
+    ``fit`` trains on the 'train' split.  All features come from the entity,
+    so very many rows have the same ones; they are fitted as one row with
+    their mean usage and their number as its weight, which leaves the gain of
+    every split as it was.  These rows are dealt out and sorted by their
+    features, so the model is the same on every run over the same data,
+    whatever the session's settings.
+
+    With fewer than ``MIN_MATCHED_ROWS`` rows nothing is fitted, and all
+    results are empty.
     """
 
     def __init__(self, training: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                  seed: int = SEED, test_fraction: float = TEST_FRACTION):
         self.training = training
-        self.features = model_features(training).withColumn("split", split_column(seed, test_fraction))
+        self.features = model_features(training, "entity_name").withColumn("split", split_column(seed, test_fraction))
         self.num_trees, self.max_depth, self.seed = num_trees, max_depth, seed
         self.model: RandomForestRegressionModel | None = None
 
     def _vectors(self, df: DataFrame) -> DataFrame:
         return df.withColumn("features_vec", array_to_vector("features"))
 
-    def fit(self) -> RandomForestRegressionModel:
-        if self.model is None:
-            spark = self.training.sparkSession
-            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            train = (self._vectors(self.features.where(F.col("split") == "train"))
-                     .repartition(parts, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
+    def fit(self) -> RandomForestRegressionModel | None:
+        train = self.features.where((F.col("split") == "train") & F.col("label").isNotNull())
+        if self.model is None and self.training.limit(MIN_MATCHED_ROWS).count() == MIN_MATCHED_ROWS and not train.isEmpty():
+            mean = F.avg(F.col("label").cast("decimal(18,8)")).cast("double")  # exact in any order
+            rows = (train.groupBy("features").agg(mean.alias("label"), F.count("label").cast("double").alias("rows"))
+                    .repartition(PARTITIONS, "features").sortWithinPartitions("features"))
             forest = RandomForestRegressor(
-                featuresCol="features_vec", labelCol="label", predictionCol="predicted_usage",
+                featuresCol="features_vec", labelCol="label", predictionCol="predicted_usage", weightCol="rows",
                 numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed,
                 featureSubsetStrategy="all", subsamplingRate=1.0, maxMemoryInMB=1024, cacheNodeIds=True)
-            self.model = forest.fit(train)
+            self.model = forest.fit(self._vectors(rows))
         return self.model
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.fit().transform(self._vectors(rows)).drop("features_vec")
+        if self.fit() is None:
+            return rows.where("false").withColumn("predicted_usage", F.lit(None).cast("double"))
+        return self.model.transform(self._vectors(rows)).drop("features_vec")
 
     def test_predictions(self) -> DataFrame:
         """Held-out rows with label and prediction."""
@@ -143,16 +154,15 @@ class UsageForest:
 
     def scores(self) -> DataFrame:
         """Prediction and absolute error for every training row, fitted rows included."""
-        scored = self.predict(self.features).select(*ROW_KEY, "predicted_usage")
-        return self.training.select(*ROW_KEY, "entity_name", "usage_percentage").join(
-            scored, list(ROW_KEY)).withColumn(
-            "usage_error", F.abs(F.col("predicted_usage") - F.col("usage_percentage")))
+        return self.predict(self.features).select(
+            *ROW_KEY, "entity_name", F.col("label").alias("usage_percentage"), "predicted_usage",
+            F.abs(F.col("predicted_usage") - F.col("label")).alias("usage_error"))
 
     def importances(self) -> DataFrame:
         """(feature, importance, position) of the fitted forest, largest first."""
         spark: SparkSession = self.training.sparkSession
-        values = self.fit().featureImportances.toArray().tolist()
-        df = spark.createDataFrame([(n, float(v)) for n, v in zip(FEATURES, values)],
+        values = self.fit().featureImportances.toArray().tolist() if self.fit() else []
+        df = spark.createDataFrame([(n, float(v)) for n, v in zip(FEATURES, values, strict=False)],
                                    "feature string, importance double")
         return top_k(df, [F.col("importance").desc(), F.col("feature").asc()], None).select(
             "feature", "importance", "position")

@@ -21,9 +21,8 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, out_dir: str, as_of
 
     The dimension is written first and read back for the fact, and the fact
     is read back for the marts, so each step starts from a stored table
-    instead of recomputing its inputs.  The fact is partitioned by format on
-    disk, which lets later per-format reads prune files.  Each mart is
-    replaced whole, so a rerun over the same raw tables writes the same marts.
+    instead of recomputing its inputs.  Each mart is replaced whole, so a
+    rerun over the same raw tables writes the same marts.
     """
     dim = ent.entity_dimension(warehouse.entities, warehouse.entity_types, warehouse.entity_stats)
     write_table(dim, out_dir, "entity_dim")

@@ -73,8 +73,6 @@ INDEX_PAGES = T.StructType([
 
 # The body of an entity document.  Only the fields the loaders use are
 # declared, so the long ``moves`` array is skipped by the JSON parser.
-# ``_corrupt`` receives the text of a body that does not parse.
-CORRUPT_COLUMN = "_corrupt"
 ENTITY_DOC_BODY = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -106,9 +104,11 @@ ENTITY_DOC_BODY = T.StructType([
         T.StructField("is_hidden", T.BooleanType()),
         T.StructField("slot", T.IntegerType()),
     ]))),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
+# The children of a document with their keys, to tell a missing key from a null.
+ENTITY_DOC_CHILDREN = "types array<map<string,string>>, stats array<map<string,string>>, abilities array<map<string,string>>"
+
 # Keys a document must carry to land; base_experience may be absent.
 REQUIRED_DOC_KEYS = ("id", "name", "height", "weight", "order", "is_default",
                      "types", "stats", "abilities")

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import strip_text, try_cast
-from usagelens.sources.tables import spread
 
 HEADER_MARKER = "| Rank | Entity"
 TOTAL_MARKER = "Total battles:"
@@ -37,6 +36,11 @@ def _number_text(piece: Column) -> Column:
     return F.regexp_replace(strip_text(piece), "%+$", "")
 
 
+def _decimal(text: Column) -> Column:
+    """A plain decimal number; words such as nan and type suffixes such as 1d give null."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), try_cast(text, "double"))
+
+
 def path_month(path: Column) -> Column:
     """First segment of a report path."""
     return F.element_at(F.split(path, "/"), 1)
@@ -73,7 +77,7 @@ def _report_lines(reports: DataFrame, header_marker: str) -> DataFrame:
     evaluated once per file rather than once per emitted line, and the file
     text is not carried past the explode.
     """
-    per_file = spread(reports).select(
+    per_file = reports.select(
         "report_path", "fetched_at",
         F.sha2(F.col("content"), 256).alias("content_hash"),
         F.transform(F.split(F.col("content"), "\n"), strip_text).alias("lines"))
@@ -103,9 +107,9 @@ def explode_rows(reports: DataFrame, header_marker: str = HEADER_MARKER) -> Data
         try_cast(strip_text(piece(1)), "int").alias("rank"),
         F.lower(strip_text(piece(2))).alias("entity_name"),
         usage_text.alias("usage_text"),
-        try_cast(usage_text, "double").alias("usage_percentage"),
+        _decimal(usage_text).alias("usage_percentage"),
         try_cast(strip_text(piece(4)), "bigint").alias("raw_count"),
-        try_cast(_number_text(piece(5)), "double").alias("raw_percentage"),
+        _decimal(_number_text(piece(5))).alias("raw_percentage"),
         F.coalesce(total, F.lit(0).cast("bigint")).alias("total_battles"),
         path_format(F.col("report_path")).alias("format"),
         path_month(F.col("report_path")).alias("month_year"),

@@ -102,18 +102,3 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
     return reader.load()
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
-
-    Parsing JSON bodies and report texts is CPU-bound per row.  A landed
-    table stored as a few large files yields a few splits, which would leave
-    most cores idle; it is then round-robin repartitioned to the default
-    parallelism.  A scan with enough splits, as at scale, is left alone and
-    costs no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
