@@ -76,7 +76,7 @@ def usage_distribution(fact: DataFrame, approximate: bool = False, accuracy: int
         quantiles = fact.agg(F.percentile_approx(x, list(QUANTILES), accuracy).alias("_q"))
     else:
         values = fact.groupBy(x.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        quantiles = values.agg(F.percentile("value", F.array(*map(F.lit, QUANTILES)), "rows").alias("_q"))
+        quantiles = values.agg(F.percentile("value", F.array(*map(F.lit, QUANTILES)), F.col("rows")).alias("_q"))
     agg = fact.agg(
         F.count(F.lit(1)).alias("row_count"),
         mean_of_decimal(F.col("usage_percentage")).alias("mean"),
