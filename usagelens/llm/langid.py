@@ -111,18 +111,18 @@ def labelled_vectors(docs: DataFrame, rows: int) -> list[tuple[str, np.ndarray,
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 grams, counts = np.unique(letters(text), return_counts=True)
                 if len(grams):
-                    found.append({"lang": lang, "grams": grams.astype(np.int32),
-                                  "shares": (counts / counts.sum()).astype(np.float32)})
+                    found.append({"lang": lang, "grams": grams.astype("<i4").tobytes(),
+                                  "shares": (counts / counts.sum()).astype("<f4").tobytes()})
             yield pa.RecordBatch.from_pylist(found, pa.schema([
-                ("lang", pa.string()), ("grams", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))]))
+                ("lang", pa.string()), ("grams", pa.binary()), ("shares", pa.binary())]))
 
     chosen = (docs.where("lang is not null and text is not null")
               .select(F.col("lang").cast("string"), F.col("text").cast("string"),
                       F.xxhash64("doc_id", "text").alias("place"))
               .orderBy("place", "lang").limit(rows).select("lang", "text"))
-    table = chosen.mapInArrow(vectors, "lang string, grams array<int>, shares array<float>").toArrow()
-    return [(lang, np.array(g), np.array(s)) for lang, g, s in zip(*(table.column(i).to_pylist() for i in range(3)),
-                                                                   strict=True)]
+    table = chosen.mapInArrow(vectors, "lang string, grams binary, shares binary").toArrow()
+    return [(lang, np.frombuffer(g, "<i4"), np.frombuffer(s, "<f4"))
+            for lang, g, s in zip(*(table.column(i).to_pylist() for i in range(3)), strict=True)]
 
 
 def follow_leader(vectors: list[tuple[int, np.ndarray, np.ndarray]], classes: int,
@@ -177,8 +177,8 @@ def train(docs: DataFrame, rule: Training = Training()) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros(0), 1.0)
     scale = 30.0  # shares are small; this brings a vector near length one
-    vectors = [(languages.index(lang), np.append(at, GRAMS), np.append(scale * shares, 1.0) * idf[np.append(at, GRAMS)])
-               for lang, at, shares in found]
+    vectors = [(languages.index(lang), np.append(at, np.int32(GRAMS)),
+                np.append(scale * shares * idf[at], 1.0).astype(np.float32)) for lang, at, shares in found]
     kept = [v for i, v in enumerate(vectors) if i % rule.calibration or len(vectors) < 50]
     held = [v for i, v in enumerate(vectors) if not i % rule.calibration and len(vectors) >= 50]
     weights = follow_leader(kept, len(languages), rule)
