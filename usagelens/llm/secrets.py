@@ -4,7 +4,7 @@ A text is scanned for assignments of passwords and keys, access key ids and
 long hexadecimal strings.  Then its encoded parts are unwrapped: percent and
 Unicode escapes, base64, and compressed data inside base64.  Every layer that
 appears joins a worklist and is scanned and unwrapped in turn, until nothing
-new appears; a layer seen before is not visited again.  What is found in a
+new appears; a text seen before at the same place is not visited again.  What is found in a
 layer is reported at the place in the original text that it was decoded from.
 """
 
@@ -143,13 +143,16 @@ def find(text: str | None) -> list[tuple[int, int, int, int]]:
         return []
     found = {(*span, 0) for span in scan(text)}
     if encoded(text):
-        known, seen = {span[:3] for span in found}, {text}
+        known, seen = {span[:3] for span in found}, {(text, 0, len(text))}
         work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1), 0)]
         while work:
             for layer in unwrap(work.pop()):
-                if layer is None or not layer.text or layer.text in seen:
+                if layer is None or not layer.text:
                     continue
-                seen.add(layer.text)
+                place = layer.text, int(layer.first[0]), int(layer.last[-1])
+                if place in seen:
+                    continue
+                seen.add(place)
                 work.append(layer)
                 for start, kind, end in scan(layer.text):
                     span = int(layer.first[start]), kind, int(layer.last[end - 1])
