@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import gzip
+import random
 
 from usagelens.llm import secrets
 
@@ -18,3 +20,22 @@ def test_each_copy_of_an_encoded_secret_is_found():
     text = f"{code} and {code}"
     assert spans(text) == [(0, len(code)), (len(code) + 5, len(text))]
     assert secrets.masked(text, "-") == "- and -"
+
+
+def test_wrapped_base64_is_read_as_a_whole():
+    plain = "some words before the secret, so that it crosses the line end: " + PLAIN
+    for width, end in ((76, "\n"), (64, "\r\n"), (75, "\n  ")):
+        for data in (plain.encode(), gzip.compress(plain.encode() + random.Random(1).randbytes(200).hex(" ").encode())):
+            code = base64.b64encode(data).decode()
+            text = end.join(code[i:i + width] for i in range(0, len(code), width))
+            masked = secrets.masked(f"see {text}\nRegards", "-")
+            assert len(spans(text)) == 1 and masked.endswith("-\nRegards")
+            (start, stop), = spans(text)
+            assert stop == len(text.rstrip("=")) if data[0] != 31 else (start, stop) == (0, len(text))
+
+
+def test_base64_lines_of_equal_length_may_be_separate():
+    codes = [base64.b64encode(gzip.compress(f"password=made-up-{i}".encode(), mtime=0)).decode().rstrip("=") for i in range(3)]
+    assert len({len(c) for c in codes}) == 1
+    text = "\n".join(codes)
+    assert secrets.masked(text, "-").replace("\n", "") in ("-", "---")

@@ -36,6 +36,8 @@ HINTS = ("passw", "secret", "token", "apikey", "api_key")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: What may follow a full line of wrapped base64: a line end, an indentation and the next line.
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})")
 #: A compressed layer is unpacked up to this size, so that a few bytes can't fill a task's memory.
 UNPACKED_BYTES = 64 << 20
 
@@ -55,10 +57,13 @@ def scan(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 class Layer:
-    """A decoded text; ``first`` and ``last`` give each character's span in the original."""
+    """A decoded text; ``first`` and ``last`` give each character's span in the original.
 
-    def __init__(self, text: str, first: np.ndarray, last: np.ndarray, depth: int):
-        self.text, self.first, self.last, self.depth = text, first, last, depth
+    ``part`` tells that it comes from a single line of wrapped base64.
+    """
+
+    def __init__(self, text: str, first: np.ndarray, last: np.ndarray, depth: int, part: bool = False):
+        self.text, self.first, self.last, self.depth, self.part = text, first, last, depth, part
 
 
 def _replace(layer: Layer, pattern: re.Pattern, width: int, decode: Callable[[str], str],
@@ -79,7 +84,7 @@ def _replace(layer: Layer, pattern: re.Pattern, width: int, decode: Callable[[st
     if not texts:
         return None
     return Layer("".join([*texts, layer.text[at:]]), np.concatenate([*firsts, layer.first[at:]]),
-                 np.concatenate([*lasts, layer.last[at:]]), layer.depth + 1)
+                 np.concatenate([*lasts, layer.last[at:]]), layer.depth + 1, layer.part)
 
 
 def _unpack(data: bytes) -> bytes | None:
@@ -100,25 +105,55 @@ def _readable(data: bytes) -> str | None:
     return text if text.translate({9: 32, 10: 32, 13: 32}).isprintable() else None
 
 
-def _base64(layer: Layer) -> Iterator[Layer]:
-    for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-        except binascii.Error:
-            continue
-        packed = _unpack(data)
-        text = _readable(data if packed is None else packed)
-        if not text:
-            continue
-        if packed is None:  # a byte comes from two neighbouring characters
-            ends = np.cumsum([len(c.encode()) for c in text])
-            first = m.start() + np.concatenate([[0], ends[:-1]]) * 4 // 3
-            last = np.minimum(m.start() + (ends - 1) * 4 // 3 + 1, m.end() - 1)
-            yield Layer(text, layer.first[first], layer.last[last], layer.depth + 1)
-        else:
-            whole = np.ones(len(text), np.int64)
-            yield Layer(text, whole * layer.first[m.start()], whole * layer.last[m.end() - 1], layer.depth + 2)
+def _blocks(text: str) -> Iterator[tuple[list[tuple[int, int]], bool]]:
+    """The lines of each base64 block, and whether they are a single line of a wrapped block.
+
+    All lines of a wrapped block are as long as its first, but for a shorter
+    last one.  Each long line is also given alone, since lines of equal length
+    may as well be separate values.
+    """
+    end = 0
+    for m in BASE64.finditer(text):
+        if m.start() >= end:
+            lines, width = [m.span()], m.end() - m.start()
+            while lines[-1][1] - lines[-1][0] == width and text[lines[-1][1] - 1] != "=":
+                following = NEXT_LINE.match(text, lines[-1][1])
+                if not following or following.end() - following.start(1) > width:
+                    break
+                lines.append(following.span(1))
+            if len(lines) > 1:
+                end = lines[-1][1]
+                yield lines, False
+        yield [m.span()], m.start() < end
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]], part: bool) -> Layer | None:
+    """The text that the base64 in ``lines`` stands for, or None where it is no text."""
+    body = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+    except binascii.Error:
+        return None
+    packed = _unpack(data)
+    text = _readable(data if packed is None else packed)
+    if not text:
+        return None
+    if packed is None:  # a byte comes from two neighbouring characters
+        at = np.concatenate([np.arange(a, b) for a, b in lines])
+        ends = np.cumsum([len(c.encode()) for c in text])
+        first = at[np.concatenate([[0], ends[:-1]]) * 4 // 3]
+        last = at[np.minimum((ends - 1) * 4 // 3 + 1, len(at) - 1)]
+        return Layer(text, layer.first[first], layer.last[last], layer.depth + 1, part)
+    whole = np.ones(len(text), np.int64)
+    return Layer(text, whole * layer.first[lines[0][0]], whole * layer.last[lines[-1][1] - 1], layer.depth + 2, part)
+
+
+def _base64(layer: Layer) -> Iterator[Layer | None]:
+    for lines, single in _blocks(layer.text):
+        found = _decoded(layer, lines, layer.part or single)
+        if found is None and len(lines) > 2:  # the last line may be a word that follows the block
+            found = _decoded(layer, lines[:-1], layer.part)
+        yield found
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -141,25 +176,38 @@ def find(text: str | None) -> list[tuple[int, int, int, int]]:
     """Start, kind, end and number of layers removed, of every secret in ``text``; sorted."""
     if not text:
         return []
-    found = {(*span, 0) for span in scan(text)}
+    found = {span: 0 for span in scan(text)}
     if encoded(text):
-        known, seen = {span[:3] for span in found}, {(text, 0, len(text))}
+        cut: dict[tuple[int, int, int], int] = {}
+        seen = {(text, 0, len(text), False)}
         work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1), 0)]
         while work:
             for layer in unwrap(work.pop()):
                 if layer is None or not layer.text:
                     continue
-                place = layer.text, int(layer.first[0]), int(layer.last[-1])
+                place = layer.text, int(layer.first[0]), int(layer.last[-1]), layer.part
                 if place in seen:
                     continue
                 seen.add(place)
                 work.append(layer)
                 for start, kind, end in scan(layer.text):
                     span = int(layer.first[start]), kind, int(layer.last[end - 1])
-                    if span not in known:
-                        known.add(span)
-                        found.add((*span, layer.depth))
-    return sorted(found)
+                    (cut if layer.part else found).setdefault(span, layer.depth)
+        found |= _uncovered(cut, found)
+    return sorted((*span, depth) for span, depth in found.items())
+
+
+def _uncovered(cut: dict[tuple[int, int, int], int], found: dict[tuple[int, int, int], int]) -> dict[tuple[int, int, int], int]:
+    """What was found in single lines of wrapped base64, without the parts of what was found in whole blocks."""
+    reach, kept = [0] * len(KINDS), {}
+    below = [(span[0], False, span) for span, depth in found.items() if depth]
+    for _, single, span in sorted([*below, *((span[0], True, span) for span in cut)]) if cut else ():
+        _, kind, end = span
+        if not single:
+            reach[kind] = max(reach[kind], end)
+        elif end > reach[kind]:
+            kept[span] = found.get(span, cut[span])
+    return kept
 
 
 def findings(texts: pa.Array) -> pa.Array:
