@@ -6,9 +6,11 @@ import base64
 import gzip
 import random
 
+import pytest
+
 from usagelens.llm import secrets
 
-PLAIN = "password=made-up-for-this-test"  # made up
+PLAIN = "password=made-up-for-this-test"  # made up for these tests
 
 
 def spans(text):
@@ -39,3 +41,11 @@ def test_base64_lines_of_equal_length_may_be_separate():
     assert len({len(c) for c in codes}) == 1
     text = "\n".join(codes)
     assert secrets.masked(text, "-").replace("\n", "") in ("-", "---")
+
+
+@pytest.mark.parametrize("mark", ["\xa0", "\u3000", "\ufeff", "\u200d", "\0"])
+def test_unusual_characters_hide_no_secret(mark):
+    plain = f"{mark}some words{mark} {PLAIN}".encode()
+    for data in (plain, gzip.compress(plain)):
+        code = base64.b64encode(data).decode()
+        assert secrets.find(code) and PLAIN not in secrets.masked(code, "-") and "-" in secrets.masked(code, "-")

@@ -99,10 +99,9 @@ def _unpack(data: bytes) -> bytes | None:
 
 def _readable(data: bytes) -> str | None:
     try:
-        text = data.decode()
+        return data.decode()
     except UnicodeDecodeError:
         return None
-    return text if text.translate({9: 32, 10: 32, 13: 32}).isprintable() else None
 
 
 def _blocks(text: str) -> Iterator[tuple[list[tuple[int, int]], bool]]:
