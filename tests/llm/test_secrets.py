@@ -49,3 +49,18 @@ def test_unusual_characters_hide_no_secret(mark):
     for data in (plain, gzip.compress(plain)):
         code = base64.b64encode(data).decode()
         assert secrets.find(code) and PLAIN not in secrets.masked(code, "-") and "-" in secrets.masked(code, "-")
+
+
+def test_all_members_and_pieces_of_compressed_data_are_read(monkeypatch):
+    def spans_of(data):
+        code = base64.b64encode(data).decode()
+        return [(end - start) / len(code) for start, end in spans(code)]
+
+    members = gzip.compress(b"nothing here") + gzip.compress(PLAIN.encode())
+    assert spans_of(members) == [1]
+    assert spans_of(f"x^ is no archive {PLAIN}".encode())
+    long = "é" * 40_000_000 + " "  # over 64 MB, with a two-byte character at every even place
+    assert spans_of(gzip.compress(f"x{long}{PLAIN}".encode(), 1)) == [1]
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 100)
+    for filler in range(200):
+        assert spans_of(gzip.compress(f"{'. ' * filler}{PLAIN}{' .' * 90}".encode())) == [1]

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,14 @@ ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: What may follow a full line of wrapped base64: a line end, an indentation and the next line.
 NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})")
-#: A compressed layer is unpacked up to this size, so that a few bytes can't fill a task's memory.
-UNPACKED_BYTES = 64 << 20
+#: Compressed data is unpacked in pieces of this size, so that a few bytes can't fill a task's memory.
+#: Each piece repeats half of the one before: what is up to half a piece long lies whole in one of them.
+PIECE_BYTES = 64 << 20
+#: Compressed bytes handed over at a time.
+FED_BYTES = 1 << 16
+PADDING = re.compile(rb"\0*")
+#: How gzip and zlib data start.
+PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 
 def scan(text: str) -> Iterator[tuple[int, int, int]]:
@@ -87,14 +95,33 @@ def _replace(layer: Layer, pattern: re.Pattern, width: int, decode: Callable[[st
                  np.concatenate([*lasts, layer.last[at:]]), layer.depth + 1, layer.part)
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Decompressed gzip or zlib data, or None where it is neither."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, UNPACKED_BYTES)
-    except zlib.error:
-        return None
+def _unpack(data: bytes) -> Iterator[str]:
+    """The text of gzip or zlib data with all its members, in overlapping pieces; bytes that are no text are replaced."""
+    decode = codecs.getincrementaldecoder("utf-8")("replace").decode
+    at, size, fresh, parts = 0, 0, 0, []
+    while data.startswith(PACKED, at):
+        stream = zlib.decompressobj(wbits=47)
+        while not stream.eof:
+            fed = data[at:at + FED_BYTES]
+            try:
+                plain = stream.decompress(fed, PIECE_BYTES - size)
+            except zlib.error:
+                break
+            at += len(fed) - len(stream.unconsumed_tail) - len(stream.unused_data)
+            if not plain and at == len(data):
+                break
+            parts.append(decode(plain))
+            size, fresh = size + len(plain), fresh + len(plain)
+            if size >= PIECE_BYTES:
+                text = "".join(parts)
+                yield text
+                parts, size, fresh = [text[len(text) // 2:]], size - size // 2, 0
+                del text
+        if not stream.eof:
+            break
+        at = PADDING.match(data, at).end()
+    if fresh:
+        yield "".join([*parts, decode(b"", True)])
 
 
 def _readable(data: bytes) -> str | None:
@@ -126,37 +153,36 @@ def _blocks(text: str) -> Iterator[tuple[list[tuple[int, int]], bool]]:
         yield [m.span()], m.start() < end
 
 
-def _decoded(layer: Layer, lines: list[tuple[int, int]], part: bool) -> Layer | None:
-    """The text that the base64 in ``lines`` stands for, or None where it is no text."""
+def _decoded(layer: Layer, lines: list[tuple[int, int]], part: bool) -> Iterator[Layer | Iterator[Layer]]:
+    """The text that the base64 in ``lines`` stands for, and the pieces of what is compressed in it."""
     body = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
     except binascii.Error:
-        return None
-    packed = _unpack(data)
-    text = _readable(data if packed is None else packed)
-    if not text:
-        return None
-    if packed is None:  # a byte comes from two neighbouring characters
+        return
+    if data.startswith(PACKED):
+        start, end = layer.first[lines[0][0]], layer.last[lines[-1][1] - 1]
+        yield (Layer(piece, np.broadcast_to(start, len(piece)), np.broadcast_to(end, len(piece)), layer.depth + 2, part)
+               for piece in _unpack(data))
+    text = _readable(data)
+    if text:  # a byte comes from two neighbouring characters
         at = np.concatenate([np.arange(a, b) for a, b in lines])
         ends = np.cumsum([len(c.encode()) for c in text])
         first = at[np.concatenate([[0], ends[:-1]]) * 4 // 3]
         last = at[np.minimum((ends - 1) * 4 // 3 + 1, len(at) - 1)]
-        return Layer(text, layer.first[first], layer.last[last], layer.depth + 1, part)
-    whole = np.ones(len(text), np.int64)
-    return Layer(text, whole * layer.first[lines[0][0]], whole * layer.last[lines[-1][1] - 1], layer.depth + 2, part)
+        yield Layer(text, layer.first[first], layer.last[last], layer.depth + 1, part)
 
 
-def _base64(layer: Layer) -> Iterator[Layer | None]:
+def _base64(layer: Layer) -> Iterator[Layer | Iterator[Layer]]:
     for lines, single in _blocks(layer.text):
-        found = _decoded(layer, lines, layer.part or single)
-        if found is None and len(lines) > 2:  # the last line may be a word that follows the block
+        found = list(_decoded(layer, lines, layer.part or single))
+        if not found and len(lines) > 2:  # the last line may be a word that follows the block
             found = _decoded(layer, lines[:-1], layer.part)
-        yield found
+        yield from found
 
 
-def unwrap(layer: Layer) -> Iterator[Layer]:
-    """The layers directly below ``layer``."""
+def unwrap(layer: Layer) -> Iterator[Layer | Iterator[Layer] | None]:
+    """The layers directly below ``layer``; those of compressed data are made one by one."""
     if "%" in layer.text:
         yield _replace(layer, PERCENT, 3, lambda s: bytes.fromhex(s.replace("%", "")).decode(),
                        lambda c: len(c.encode()))
@@ -178,20 +204,26 @@ def find(text: str | None) -> list[tuple[int, int, int, int]]:
     found = {span: 0 for span in scan(text)}
     if encoded(text):
         cut: dict[tuple[int, int, int], int] = {}
-        seen = {(text, 0, len(text), False)}
-        work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1), 0)]
+        seen: dict[tuple[bytes, int, int, bool], int] = {}
+        work: list[Layer | Iterator[Layer] | None] = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1), 0)]
         while work:
-            for layer in unwrap(work.pop()):
-                if layer is None or not layer.text:
-                    continue
-                place = layer.text, int(layer.first[0]), int(layer.last[-1]), layer.part
-                if place in seen:
-                    continue
-                seen.add(place)
-                work.append(layer)
-                for start, kind, end in scan(layer.text):
-                    span = int(layer.first[start]), kind, int(layer.last[end - 1])
-                    (cut if layer.part else found).setdefault(span, layer.depth)
+            layer = work.pop()
+            if isinstance(layer, Iterator):
+                pieces, layer = layer, next(layer, None)
+                if layer is not None:
+                    work.append(pieces)
+            if layer is None or not layer.text:
+                continue
+            digest = blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            place = digest, int(layer.first[0]), int(layer.last[-1]), layer.part
+            if seen.get(place, layer.depth + 1) <= layer.depth:
+                continue
+            seen[place] = layer.depth
+            spans = cut if layer.part else found
+            for start, kind, end in scan(layer.text) if layer.depth else ():
+                span = int(layer.first[start]), kind, int(layer.last[end - 1])
+                spans[span] = min(spans.get(span, layer.depth), layer.depth)
+            work += unwrap(layer)
         found |= _uncovered(cut, found)
     return sorted((*span, depth) for span, depth in found.items())
 
