@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from usagelens.llm.licenses import licensed_documents, with_licenses
+from usagelens.llm.licenses import NOTICES, NoticeIndex, licensed_documents, with_licenses
 
 
 def test_notices_and_their_places(spark):
@@ -21,3 +21,20 @@ def test_every_notice_of_a_folder_is_found(spark, sf001):
     plain = docs.where("text rlike '(?i)(released|licensed) under (the (mit|apache|gnu)|cc by)'")
     found = licensed_documents(spark, sf001)
     assert sorted(r.doc_id for r in plain.collect()) == sorted(r.doc_id for r in found.select("doc_id").distinct().collect())
+
+
+def test_full_texts_are_found_whole():
+    index = NoticeIndex(NOTICES, 0.8)
+    for name, text in NOTICES:
+        words = text.split()
+        changed = " ".join("changed" if i % 25 == 12 and len(words) > 100 else w for i, w in enumerate(words))
+        for body in (text, changed):
+            found = index.find(f"Before it. {body} And after it.")
+            assert [x["license"] for x in found] == [name]
+            assert found[0]["end"] - found[0]["start"] >= 0.95 * len(body.strip()) and found[0]["coverage"] > 0.9
+
+
+def test_several_texts_in_one_document():
+    texts = [text for _, text in NOTICES if len(text) > 1000]
+    found = NoticeIndex(NOTICES, 0.8).find("\n\n".join(texts))
+    assert [x["license"] for x in found] == [name for name, text in NOTICES if len(text) > 1000]

@@ -1,15 +1,18 @@
 """Finding licence notices in texts.
 
 Hashes of short word runs, thinned to the smallest of every few, are the
-fingerprints of the known notices.  Where a text has one of them, the notice
-is aligned with the words around it, within a narrow band that allows for
-words added or left out.
+fingerprints of the known notices and licence texts.  Where a text has enough
+of them, the notice is aligned with the words around it, within a band that
+allows for words added or left out.  Of notices that claim the same words, the
+one with the most words wins.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from importlib.resources import files
 from zlib import crc32
 
 import numpy as np
@@ -23,17 +26,75 @@ from usagelens.llm.leaks import plain
 WORDS = re.compile(r"\w+")
 #: Words in a run, and runs of which the smallest hash is a fingerprint: four equal words always share one.
 RUN, WINDOW = 3, 2
-BAND = 3
+#: Words that may be added or left out: so many, or one in so many words of a long notice.
+BAND, BAND_SHARE = 3, 10
+#: After the last fingerprint of a short notice, no more words than this can match.
+MARGIN = 16
 FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
-#: Notices by the licence that they name.
+
+def _text(name: str) -> str:
+    return files("usagelens.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """The usual notices of the Creative Commons licences."""
+    for code, *names in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                         ("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+                         ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs")):
+        yield f"CC-{code}", f"Licensed under CC {code}"
+        for name in names:
+            yield f"CC-{code}", f"licensed under a Creative Commons {name} 4.0 International License"
+            yield f"CC-{code}", f"licensed under the Creative Commons {name} License"
+
+
+#: Notices and full texts by the licence that they name.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License."""),
+    ("Apache-2.0", _text("Apache-2.0")),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-NC", "Licensed under CC BY-NC"),
+    ("BSD", "Released under the BSD License"),
+    ("BSD", "Licensed under the BSD License"),
+    ("BSD", _text("BSD-2-Clause")),
+    ("BSD", _text("BSD-3-Clause")),
+    *_creative_commons(),
+    ("CC0", "Licensed under CC0 1.0"),
+    ("CC0", "Released under CC0 1.0"),
+    ("CC0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+        to this work"""),
+    ("CC0", _text("CC0-1.0")),
     ("GPL", "licensed under the GNU General Public License"),
+    ("GPL", "under the terms of the GNU General Public License"),
+    ("GPL", _text("GPL-2")),
+    ("GPL", _text("GPL-3")),
+    ("LGPL", "licensed under the GNU Lesser General Public License"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("LGPL", _text("LGPL-2.1")),
+    ("LGPL", _text("LGPL-3")),
+    ("AGPL", "licensed under the GNU Affero General Public License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", _text("ISC")),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", _text("MIT")),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("MPL-2.0", _text("MPL-2.0")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "Released under the Unlicense"),
+    ("Unlicense", _text("Unlicense")),
+    ("Zlib", _text("Zlib")),
 )
 
 
@@ -52,20 +113,31 @@ def fingerprints(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return places, runs[places]
 
 
-def align(notice: Sequence[str], words: Sequence[str], shift: int) -> tuple[int, int, int]:
-    """Most words of ``notice`` found in order near ``words[shift:]``, with the first and the end of their span."""
-    row: dict[int, tuple[int, int, int]] = {}
-    none = best = (0, 0, 0)
+def align(notice: Sequence[str], words: Sequence[str], shift: int, band: int = BAND) -> tuple[int, int, int]:
+    """Most words of ``notice`` found in order near ``words[shift:]``, with the first and the end of their span.
+
+    A cell packs the number of words, the start and the end into one integer,
+    so that the largest has the most words in the shortest span.
+    """
+    bits, low = 21, (1 << 21) - 1
+    known = {w: i for i, w in enumerate(dict.fromkeys(notice))}
+    ids = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
+    at = np.arange(len(words), dtype=np.int64)
+    fresh = at << bits  # the start of a match that begins here
+    row = np.zeros(len(words) + 1, np.int64)  # the cell of word j is at j + 1
     for i, wanted in enumerate(notice):
-        above, row = row, {}
-        for j in range(max(0, shift + i - BAND), min(len(words), shift + i + BAND + 1)):
-            cell = max(above.get(j, none), row.get(j - 1, none))
-            if words[j] == wanted:
-                n, start, _ = above.get(j - 1, none)
-                cell = max(cell, (n + 1, start if n else j, j + 1))
-            row[j] = cell
-            best = max(best, cell)
-    return best
+        a, b = max(0, shift + i - band), min(len(words), shift + i + band + 1)
+        if a >= b:
+            continue
+        row[b] = max(row[b], row[b - 1])  # the band has moved on by a word
+        equal = np.flatnonzero(ids[a:b] == known[wanted]) + a
+        if len(equal):
+            before = row[equal]
+            begun = np.where(before > 0, before & ~low, fresh[equal])
+            row[equal + 1] = np.maximum(row[equal + 1], begun + (1 << 2 * bits) + low - (equal + 1))
+            row[a + 1:b + 1] = np.maximum.accumulate(row[a + 1:b + 1])
+    best = int(row.max())
+    return (best >> 2 * bits, best >> bits & low, low - (best & low)) if best else (0, 0, 0)
 
 
 class NoticeIndex:
@@ -79,23 +151,61 @@ class NoticeIndex:
                 self.owners.setdefault(value, []).append((n, place))
         self.values = np.array(sorted(self.owners), np.uint64)
 
+    def needed(self, size: int) -> float:
+        """Half the fingerprints that a copy of ``size`` words keeps at least when single words are replaced."""
+        changed = (1 - self.least) * size
+        return max(1, (size - changed - RUN * (changed + 1)) / WINDOW / 2)
+
+    def candidates(self, words: Sequence[str]) -> list[tuple[int, int, int, int, int, int]]:
+        """Fingerprints, notice, shift and band of each possible copy, and the words that these fingerprints span."""
+        places, values = fingerprints(words)
+        if not len(self.values):
+            return []
+        hit = self.values[np.minimum(np.searchsorted(self.values, values), len(self.values) - 1)] == values
+        near: dict[int, list[tuple[int, int]]] = {}
+        for at, value in zip(places[hit].tolist(), values[hit].tolist(), strict=True):
+            for n, place in self.owners[value]:
+                near.setdefault(n, []).append((at - place, at))
+        found = []
+        for n, hits in near.items():
+            size = len(self.notices[n][1])
+            band, needed = max(BAND, size // BAND_SHARE), self.needed(size)
+            if len(hits) < needed:
+                continue
+            hits.sort()
+            first = 0
+            for i in range(1, len(hits) + 1):
+                if i == len(hits) or hits[i][0] - hits[first][0] > band:
+                    if i - first >= needed:
+                        shift = hits[(first + i) // 2][0]
+                        close = hits[bisect_left(hits, (shift - band,)):bisect_left(hits, (shift + band + 1,))]
+                        ats = [at for _, at in close]
+                        found.append((len(ats), n, shift, band, min(ats), max(ats) + RUN))
+                    first = i
+        return sorted(found, reverse=True)
+
     def find(self, text: str | None) -> list[dict]:
         lower = plain(text or "")
         words = WORDS.findall(lower)
-        places, values = fingerprints(words)
-        hit = np.isin(values, self.values)
-        shifts = sorted({(n, at - place) for at, value in zip(places[hit].tolist(), values[hit].tolist(), strict=True)
-                         for n, place in self.owners[value]})
-        if not shifts:
-            return []
-        spans, found = [m.span() for m in WORDS.finditer(lower)], {}
-        for n, shift in shifts:
+        copies, best = [], np.zeros(len(words), np.int64)  # for each word, the size of a notice that can't win it
+        for _, n, shift, band, first, last in self.candidates(words):
             name, notice = self.notices[n]
-            matched, start, end = align(notice, words, shift)
+            if best[first:last].min() >= len(notice):
+                continue
+            low = max(0, first - MARGIN)
+            matched, start, end = align(notice, words[low:last + MARGIN], shift - low, band)
             if matched >= self.least * len(notice):
-                place = spans[start][0], spans[end - 1][1], name
-                found[place] = max(found.get(place, 0.0), matched / len(notice))
-        return [{"license": name, "coverage": part, "start": a, "end": b} for (a, b, name), part in sorted(found.items())]
+                copies.append((-matched, -matched / len(notice), low + start, low + end, name))
+                covered = best[low + start:low + end]
+                np.maximum(covered, matched - (matched < len(notice)), out=covered)
+        if not copies:
+            return []
+        spans, taken, found = [m.span() for m in WORDS.finditer(lower)], np.zeros(len(words), bool), []
+        for _, part, start, end, name in sorted(copies):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                found.append((spans[start][0], spans[end - 1][1], name, -part))
+        return [{"license": name, "coverage": part, "start": a, "end": b} for a, b, name, part in sorted(found)]
 
 
 def with_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least: float = 0.8,
