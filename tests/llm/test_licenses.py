@@ -25,7 +25,9 @@ def test_every_notice_of_a_folder_is_found(spark, sf001):
 
 def test_full_texts_are_found_whole():
     index = NoticeIndex(NOTICES, 0.8)
-    for name, text in NOTICES:
+    for name, text, *naming in NOTICES:
+        if naming == ["Remote Network Interaction"]:
+            continue  # its text stands in for that of a sibling
         words = text.split()
         changed = " ".join("changed" if i % 25 == 12 and len(words) > 100 else w for i, w in enumerate(words))
         for body in (text, changed):
@@ -35,6 +37,17 @@ def test_full_texts_are_found_whole():
 
 
 def test_several_texts_in_one_document():
-    texts = [text for _, text in NOTICES if len(text) > 1000]
-    found = NoticeIndex(NOTICES, 0.8).find("\n\n".join(texts))
-    assert [x["license"] for x in found] == [name for name, text in NOTICES if len(text) > 1000]
+    whole = {text: name for name, text, *_ in reversed(NOTICES) if len(text) > 1000}
+    whole |= {text: "GPL" for text, name in whole.items() if name == "AGPL"}
+    found = NoticeIndex(NOTICES, 0.8).find("\n\n".join(whole))
+    assert [x["license"] for x in found] == list(whole.values())
+
+
+def test_the_words_that_name_a_licence_decide():
+    index = NoticeIndex(NOTICES, 0.8)
+    for text, names in (("Licensed under CC BY 4.0", ["CC-BY"]), ("Licensed under CC BY-SA 4.0", ["CC-BY-SA"]),
+                        ("Licensed under CC BY-NC 4.0", ["CC-BY-NC"]), ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA"]),
+                        ("Licensed under the Apache License 2.0", ["Apache-2.0"]), ("Licensed under the Apache License, Version 1.1", []),
+                        ("licensed under the GNU Lesser General Public License", ["LGPL"]), ("Released under the EUPL License", [])):
+        assert [x["license"] for x in index.find(f"Some text. {text}. More of it.")] == names
+    assert [x["license"] for x in NoticeIndex([("X", "a notice of two items only")], 0.8).find("A notice of two items only")] == ["X"]

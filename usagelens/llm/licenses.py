@@ -37,62 +37,64 @@ def _text(name: str) -> str:
     return files("usagelens.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
 
 
-def _creative_commons() -> Iterator[tuple[str, str]]:
+def _creative_commons() -> Iterator[tuple[str, str, str]]:
     """The usual notices of the Creative Commons licences."""
     for code, *names in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
                          ("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs")):
-        yield f"CC-{code}", f"Licensed under CC {code}"
+        yield f"CC-{code}", f"Licensed under CC {code}", f"CC {code}"
         for name in names:
-            yield f"CC-{code}", f"licensed under a Creative Commons {name} 4.0 International License"
-            yield f"CC-{code}", f"licensed under the Creative Commons {name} License"
+            yield f"CC-{code}", f"licensed under a Creative Commons {name} 4.0 International License", name
+            yield f"CC-{code}", f"licensed under the Creative Commons {name} License", name
 
 
-#: Notices and full texts by the licence that they name.
+#: Licence, notice or full text, and the words that tell it from its siblings: a copy has each of the phrases between "/".
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache / 2.0"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
         on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
-        the specific language governing permissions and limitations under the License."""),
+        the specific language governing permissions and limitations under the License.""", "Apache / 2.0"),
     ("Apache-2.0", _text("Apache-2.0")),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSD", "Released under the BSD License"),
-    ("BSD", "Licensed under the BSD License"),
+    ("BSD", "Released under the BSD License", "BSD"),
+    ("BSD", "Licensed under the BSD License", "BSD"),
     ("BSD", _text("BSD-2-Clause")),
     ("BSD", _text("BSD-3-Clause")),
     *_creative_commons(),
-    ("CC0", "Licensed under CC0 1.0"),
-    ("CC0", "Released under CC0 1.0"),
+    ("CC0", "Licensed under CC0 1.0", "CC0"),
+    ("CC0", "Released under CC0 1.0", "CC0"),
     ("CC0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights
         to this work"""),
     ("CC0", _text("CC0-1.0")),
-    ("GPL", "licensed under the GNU General Public License"),
-    ("GPL", "under the terms of the GNU General Public License"),
+    ("GPL", "licensed under the GNU General Public License", "General Public License"),
+    ("GPL", "under the terms of the GNU General Public License", "General Public License"),
     ("GPL", _text("GPL-2")),
-    ("GPL", _text("GPL-3")),
-    ("LGPL", "licensed under the GNU Lesser General Public License"),
-    ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("GPL", _text("GPL-3"), "Use with the GNU Affero General Public License"),
+    ("LGPL", "licensed under the GNU Lesser General Public License", "Lesser"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License", "Lesser"),
+    ("LGPL", "under the terms of the GNU Library General Public License", "Library"),
     ("LGPL", _text("LGPL-2.1")),
     ("LGPL", _text("LGPL-3")),
-    ("AGPL", "licensed under the GNU Affero General Public License"),
-    ("AGPL", "under the terms of the GNU Affero General Public License"),
-    ("ISC", "Released under the ISC License"),
-    ("ISC", "Licensed under the ISC License"),
-    ("ISC", _text("ISC")),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    ("AGPL", "licensed under the GNU Affero General Public License", "Affero"),
+    ("AGPL", "under the terms of the GNU Affero General Public License", "Affero"),
+    ("AGPL", _text("GPL-3"), "Remote Network Interaction"),  # the same terms but for one section
+    ("ISC", "Released under the ISC License", "ISC"),
+    ("ISC", "Licensed under the ISC License", "ISC"),
+    ("ISC", _text("ISC"), "provided that the above copyright notice"),
+    ("MIT", "Released under the MIT License", "MIT"),
+    ("MIT", "Licensed under the MIT License", "MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MIT", _text("MIT")),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla / 2.0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0", "Mozilla / 2.0"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""", "Mozilla / 2.0"),
     ("MPL-2.0", _text("MPL-2.0")),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("Unlicense", "Released under the Unlicense"),
+    ("Unlicense", "Released under the Unlicense", "Unlicense"),
     ("Unlicense", _text("Unlicense")),
     ("Zlib", _text("Zlib")),
 )
@@ -143,8 +145,10 @@ def align(notice: Sequence[str], words: Sequence[str], shift: int, band: int = B
 class NoticeIndex:
     """Which notices have a fingerprint, and where."""
 
-    def __init__(self, notices: Sequence[tuple[str, str]], least: float):
-        self.notices = [(name, WORDS.findall(plain(text))) for name, text in notices]
+    def __init__(self, notices: Sequence[tuple[str, ...]], least: float):
+        self.notices = [(name, WORDS.findall(plain(text))) for name, text, *_ in notices]
+        self.naming = [[f" {' '.join(WORDS.findall(plain(phrase)))} " for phrase in "".join(naming).split("/")]
+                       for _, _, *naming in notices]
         self.least, self.owners = least, {}
         for n, (_, words) in enumerate(self.notices):
             for place, value in zip(*(x.tolist() for x in fingerprints(words)), strict=True):
@@ -184,6 +188,11 @@ class NoticeIndex:
                     first = i
         return sorted(found, reverse=True)
 
+    def named(self, n: int, words: Sequence[str]) -> bool:
+        """Whether ``words`` have what tells the licence of notice ``n`` from its siblings."""
+        joined = f" {' '.join(words)} "
+        return all(phrase in joined for phrase in self.naming[n] if phrase.strip())
+
     def find(self, text: str | None) -> list[dict]:
         lower = plain(text or "")
         words = WORDS.findall(lower)
@@ -194,7 +203,7 @@ class NoticeIndex:
                 continue
             low = max(0, first - MARGIN)
             matched, start, end = align(notice, words[low:last + MARGIN], shift - low, band)
-            if matched >= self.least * len(notice):
+            if matched >= self.least * len(notice) and self.named(n, words[low + start:low + end]):
                 copies.append((-matched, -matched / len(notice), low + start, low + end, name))
                 covered = best[low + start:low + end]
                 np.maximum(covered, matched - (matched < len(notice)), out=covered)
@@ -208,10 +217,13 @@ class NoticeIndex:
         return [{"license": name, "coverage": part, "start": a, "end": b} for a, b, name, part in sorted(found)]
 
 
-def with_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least: float = 0.8,
+def with_licenses(docs: DataFrame, notices: Sequence[tuple[str, ...]] = NOTICES, least: float = 0.8,
                   name: str = "licenses") -> DataFrame:
     """Add to each row the notices of which its whole ``text`` has at least the part ``least``, with their places.
 
+    A notice is a licence and its text, and may have a third item: the words
+    that a copy must have whatever its coverage, as in ``NOTICES``.
+
     Places are in code points.  A null or empty text has none.  All rows and
     columns are kept; a column named like the new one is replaced.
     """
