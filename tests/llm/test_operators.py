@@ -91,6 +91,15 @@ def test_changed_items_are_found(spark):
     assert got == {0: [(9, 2)], 1: [], 2: [], 3: [(9, 0)]}
 
 
+def test_rare_languages_are_learnt(spark):
+    # Made up: one text in 3000 is in the second language.
+    docs = spark.range(9000).selectExpr("id doc_id", "if(id % 3000 = 7, 'zzyx qqov zzyx', 'some common words') text",
+                                        "if(id % 3000 = 7, 'zz', 'en') lang")
+    vectors = langid.labelled_vectors(docs, 20)
+    assert sorted(lang for lang, _, _ in vectors) == ["en"] * 20 + ["zz"] * 3
+    assert langid.train(docs, langid.Training(rows=100)).languages == ["en", "zz"]
+
+
 def test_secrets_below_encodings():
     plain = "password=made-up-for-this-test"
     packed = base64.b64encode(gzip.compress(plain.encode())).decode()

@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.common import read
@@ -29,9 +29,9 @@ FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 class Training:
     """How the model is fitted."""
 
-    #: Labelled rows that the weights are fitted on, at most, chosen by a hash of their id.
-    rows: int = 6000
-    #: One row in so many is left for the temperature.
+    #: Labelled rows of each language that the weights are fitted on, at most, chosen by a hash of id and text.
+    rows: int = 1500
+    #: One row in so many of each language is left for the temperature.
     calibration: int = 5
     passes: int = 3
     rate: float = 0.5
@@ -104,7 +104,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def labelled_vectors(docs: DataFrame, rows: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, n-grams and their shares of the text, for at most ``rows`` labelled texts in a fixed random order."""
+    """Language, n-grams and their shares of the text, for at most ``rows`` texts of each language in a fixed random order."""
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -116,10 +116,15 @@ def labelled_vectors(docs: DataFrame, rows: int) -> list[tuple[str, np.ndarray,
             yield pa.RecordBatch.from_pylist(found, pa.schema([
                 ("lang", pa.string()), ("grams", pa.binary()), ("shares", pa.binary())]))
 
-    chosen = (docs.where("lang is not null and text is not null")
-              .select(F.col("lang").cast("string"), F.col("text").cast("string"),
-                      F.xxhash64("doc_id", "text").alias("place"))
-              .orderBy("place", "lang").limit(rows).select("lang", "text"))
+    place = F.xxhash64("doc_id", "text")
+    labelled = (docs.where("lang is not null and text is not null").withColumn("text", F.col("text").cast("string"))
+                .where(F.col("text").rlike(r"\p{L}")).select(F.col("lang").cast("string"), "text", place.alias("place")))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"), F.min("place").alias("least"))
+    # Twice the rows wanted, by their hash, so that no task has to rank all rows of a language.
+    share = F.col("place") / F.lit(2.0 ** 64) + 0.5
+    near = labelled.join(F.broadcast(sizes), "lang").where((share * F.col("size") <= 2 * rows) | (F.col("place") == F.col("least")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = near.withColumn("rank", rank).where(F.col("rank") <= rows).orderBy("place", "lang").select("lang", "text")
     table = chosen.mapInArrow(vectors, "lang string, grams binary, shares binary").toArrow()
     return [(lang, np.frombuffer(g, "<i4"), np.frombuffer(s, "<f4"))
             for lang, g, s in zip(*(table.column(i).to_pylist() for i in range(3)), strict=True)]
@@ -166,7 +171,7 @@ def train(docs: DataFrame, rule: Training = Training()) -> LanguageModel:
     """Fit a model on ``docs`` (doc_id, text, lang).
 
     Document frequencies cover all of ``docs``; the weights are fitted on at
-    most ``rule.rows`` labelled texts.  Rows with a null text or language
+    most ``rule.rows`` texts of each language, so every labelled one is learnt.  Rows with a null text or language
     don't take part in the fit.  Without any labelled text, the model answers
     ``und`` for everything.
     """
@@ -179,8 +184,10 @@ def train(docs: DataFrame, rule: Training = Training()) -> LanguageModel:
     scale = 30.0  # shares are small; this brings a vector near length one
     vectors = [(languages.index(lang), np.append(at, np.int32(GRAMS)),
                 np.append(scale * shares * idf[at], 1.0).astype(np.float32)) for lang, at, shares in found]
-    kept = [v for i, v in enumerate(vectors) if i % rule.calibration or len(vectors) < 50]
-    held = [v for i, v in enumerate(vectors) if not i % rule.calibration and len(vectors) >= 50]
+    kept, held, seen = [], [], [0] * len(languages)
+    for v in vectors:
+        seen[v[0]] += 1
+        (kept if seen[v[0]] % rule.calibration or len(vectors) < 50 else held).append(v)
     weights = follow_leader(kept, len(languages), rule)
     scores = np.array([values @ weights[at] for _, at, values in held]).reshape(-1, len(languages))
     temperature = fit_temperature(scores, np.array([label for label, _, _ in held], int))
