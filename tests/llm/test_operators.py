@@ -91,6 +91,13 @@ def test_changed_items_are_found(spark):
     assert got == {0: [(9, 2)], 1: [], 2: [], 3: [(9, 0)]}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = frame(spark, ["What is 7 times 8?", "So: what is 7, times 8", "What is 7 times 88?", "Somewhat is 7 times 8", "what is 7 time 8"])
+    found = leaks.with_leaks(docs, spark.createDataFrame([(5, "What is 7 times 8?")], "item_id long, text string"))
+    got = {r.doc_id: [(x.item_id, x.edits, x.start, x.end) for x in r.leaks] for r in found.collect()}
+    assert got == {0: [(5, 0, 0, 17)], 1: [(5, 0, 4, 22)], 2: [], 3: [], 4: []}
+
+
 def test_rare_languages_are_learnt(spark):
     # Made up: one text in 3000 is in the second language.
     docs = spark.range(9000).selectExpr("id doc_id", "if(id % 3000 = 7, 'zzyx qqov zzyx', 'some common words') text",

@@ -29,7 +29,7 @@ class LeakRule:
 
     #: Edits for each character of the item.
     error_rate: float = 0.05
-    #: Shorter items say too little to prove a copy.
+    #: Shorter items must be found as whole words without any edit.
     least_chars: int = 24
     #: Items are searched in blocks of so many characters, each in one pass over the texts.
     block_chars: int = 16 << 20
@@ -73,7 +73,7 @@ class ItemIndex:
         self.items, self.rule, self.automaton = items, rule, None
 
     def budget(self, item: str) -> int:
-        return int(len(item) * self.rule.error_rate)
+        return int(len(item) * self.rule.error_rate) if len(item) >= self.rule.least_chars else 0
 
     def build(self) -> None:
         import ahocorasick
@@ -105,6 +105,10 @@ class ItemIndex:
                 if (n, start) in tried or found.get(n, (1,))[0] == 0:
                     continue
                 tried.add((n, start))
+                if len(item) < self.rule.least_chars:
+                    if joined[start - 1:start] in ("", " ") and joined[last + 1:last + 2] in ("", " "):
+                        found[n] = 0, last + 1
+                    continue
                 edits = self.budget(item)
                 low = max(0, start - edits)
                 distance, end = nearest(item, joined[low:start + len(item) + edits])
@@ -130,7 +134,7 @@ def item_blocks(items: DataFrame, rule: LeakRule) -> Iterator[list[tuple[int, st
     block, held = [], 0
     for row in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct().toLocalIterator():
         text = " ".join(WORDS.findall(plain(row.text or "")))
-        if row.item_id is None or len(text) < rule.least_chars:
+        if row.item_id is None or not text:
             continue
         block.append((row.item_id, text))
         held += len(text)
@@ -146,9 +150,10 @@ def with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), n
 
     An item is listed once per row, where it fits with the fewest edits, with
     its place in the text in code points: the words that the copy touches.  A
-    null or empty text holds nothing.  Items without id or text, or shorter
-    than ``rule.least_chars``, are not searched.  All rows and columns are
-    kept; a column named like the new one is replaced.
+    null or empty text holds nothing.  Items without id or text are
+    not searched; those shorter than ``rule.least_chars`` must be there word
+    for word.  All rows and columns are kept; a column named like the new one
+    is replaced.
     """
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("start", pa.int32()),
                                ("end", pa.int32())]))
