@@ -59,7 +59,7 @@ def test_children_may_hold_nulls_but_lack_no_key(spark):
                       (3, T0, body(3, abilities=[{**ability, "slot": None}])),
                       (4, T0, body(4, types=[{"slot": 1, "type": {"url": f"{URL}/type/10/"}}]))])
     got = sorted((r.entity_id, r.reason) for r in docs.quarantine_entity_docs(df).collect())
-    assert got == [(2, "missing_field"), (3, "missing_field"), (4, "missing_field")]
+    assert got == [(2, "missing_field"), (3, "null_value"), (4, "missing_field")]
 
 
 def test_quarantine_first_broken_rule(spark):

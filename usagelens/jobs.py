@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagelens.operators import entities as ent
 from usagelens.operators import insights, loads, marts, metrics, model, quality
 from usagelens.operators import usage as use
-from usagelens.plans import collect, dashboard, refresh
+from usagelens.plans import audit, collect, dashboard, refresh
 from usagelens.session import work_dir
 from usagelens.sources import docs, index, reports
 from usagelens.sources.sinks import read_written, write_table
@@ -307,14 +307,18 @@ def quarantine_usage_reports(spark: SparkSession, root: str) -> DataFrame:
     return loads.quarantine_usage_reports(Warehouse(spark, root).usage_reports)
 
 
-def upsert_usage(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def upsert_usage(spark: SparkSession, root: str, out_dir: str | None = None,
+                 as_of: dt.datetime | None = None) -> DataFrame:
     wh = Warehouse(spark, root)
-    return loads.upsert_usage(wh.usage_stats, wh.usage_reports, as_of or DEFAULT_AS_OF)
+    return stream_usage.merge_reports(spark, wh.usage_reports, wh.usage_stats,
+                                      out_dir or work_dir(spark, "upsert_usage"), as_of or DEFAULT_AS_OF)
 
 
 def assign_usage_ids(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    wh = Warehouse(spark, root)
-    return loads.assign_usage_ids(wh.usage_stats, wh.usage_reports, as_of or DEFAULT_AS_OF)
+    wh, out = Warehouse(spark, root), work_dir(spark, "assign_usage_ids")
+    write_table(reports.explode_rows(wh.usage_reports), out, "rows")
+    return loads.assign_usage_ids(wh.usage_stats, wh.usage_reports, as_of or DEFAULT_AS_OF,
+                                  read_written(spark, out, "rows"))
 
 
 def discover_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -451,6 +455,17 @@ def collect_usage(spark: SparkSession, root: str, out_dir: str | None = None,
                                  as_of or DEFAULT_AS_OF)
 
 
+def ingest_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    wh, out = Warehouse(spark, root), out_dir or work_dir(spark, "ingest_audit")
+    write_table(reports.explode_rows(wh.usage_reports), out, "rows")
+    rows = read_written(spark, out, "rows")
+    write_table(loads.report_versions(wh.usage_reports, rows), out, "versions")
+    manifest = index.ingest_manifest(wh.index_pages, wh.usage_reports)
+    usage = audit.audit_usage(manifest, rows, read_written(spark, out, "versions"), wh.usage_stats)
+    write_table(audit.audit_entities(wh.entity_docs, wh.entities).unionByName(usage), out, "ingest_audit")
+    return read_written(spark, out, "ingest_audit")
+
+
 def load_sufficiency(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     out = work_dir(spark, "loads")
     ent_run = collect_entities(spark, root, f"{out}/entities", as_of)

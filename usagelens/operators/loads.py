@@ -26,7 +26,7 @@ MAX_NAME_LENGTH = 100
 
 # -- usage reports ------------------------------------------------------------
 
-def report_versions(reports: DataFrame) -> DataFrame:
+def report_versions(reports: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Distinct report versions (path, fetch time, content) with their verdict.
 
     ``reason`` is null for an accepted version, else the first rule it
@@ -35,10 +35,11 @@ def report_versions(reports: DataFrame) -> DataFrame:
     version is named by the SHA-256 of its content, so neither the
     deduplication nor the per-version counts shuffle the file text.  Rows
     are counted by distinct line number, so a file landed twice counts once.
+    ``rows`` are the reports' parsed rows, for callers that have stored them.
     """
     versions = reports.select("report_path", "fetched_at",
                               F.sha2(F.col("content"), 256).alias("content_hash")).distinct()
-    stats = explode_rows(reports).groupBy(*VERSION_KEY).agg(
+    stats = (explode_rows(reports) if rows is None else rows).groupBy(*VERSION_KEY).agg(
         F.count_distinct("line_no").alias("rows_parsed"),
         F.bool_or(F.char_length("entity_name") > MAX_NAME_LENGTH).alias("long_name"),
         F.bool_or(try_cast(F.col("usage_text"), "decimal(8,4)").isNull()).alias("overflow"))
@@ -57,10 +58,10 @@ def quarantine_usage_reports(reports: DataFrame) -> DataFrame:
         "report_path", "fetched_at", "reason", "rows_parsed")
 
 
-def accepted_rows(reports: DataFrame) -> DataFrame:
+def accepted_rows(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Parsed rows of accepted versions, typed for the usage table."""
-    accepted = report_versions(reports).where(F.col("reason").isNull()).select(*VERSION_KEY)
-    return (explode_rows(reports).join(accepted, list(VERSION_KEY), "left_semi")
+    accepted = versions.where(F.col("reason").isNull()).select(*VERSION_KEY)
+    return (rows.join(accepted, list(VERSION_KEY), "left_semi")
             .withColumn("usage_percentage", try_cast(F.col("usage_text"), "decimal(8,4)")))
 
 
@@ -97,13 +98,15 @@ def assign_new_ids(new_keys: DataFrame, base_id: DataFrame) -> DataFrame:
             .drop("base", "offset"))
 
 
-def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime,
+                highest: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the latest write per key to the usage table.
 
     Returns (merged table, written keys with id and is_new).  Existing keys
     keep their id and take usage, rank, raw count and created_at = as_of; new
     keys get fresh ids; untouched rows, including rows with null key parts
-    (which never match), stay as they are.
+    (which never match), stay as they are.  ``highest`` is the largest id given
+    so far, if ``old`` is only a part of the table.
     """
     ts = F.lit(as_of).cast("timestamp_ntz")
     w = writes.select(*USAGE_KEY, *[F.col(c).alias(f"new_{c}") for c in
@@ -120,7 +123,8 @@ def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime) -> tuple[
         F.when(hit, ts).otherwise(F.col("created_at")).alias("created_at"))
     existing = old.select(*USAGE_KEY, "id").join(writes.select(*USAGE_KEY), list(USAGE_KEY), "inner")
     new = writes.join(old.select(*USAGE_KEY), list(USAGE_KEY), "left_anti")
-    base = old.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("base"))
+    known = F.coalesce(F.max("id"), F.lit(0)) if highest is None else F.lit(highest)
+    base = old.agg(known.cast("bigint").alias("base"))
     new = assign_new_ids(new, base)
     inserted = new.select("id", "entity_name", "format", "usage_percentage", "rank_position",
                           "month_year", "raw_count", ts.alias("created_at"))
@@ -130,14 +134,16 @@ def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime) -> tuple[
     return merged, keys
 
 
-def upsert_usage(old: DataFrame, reports: DataFrame, as_of: dt.datetime) -> DataFrame:
+def upsert_usage(old: DataFrame, reports: DataFrame, as_of: dt.datetime, rows: DataFrame | None = None) -> DataFrame:
     """The usage table after merging every accepted report version."""
-    return merge_usage(old, latest_writes(accepted_rows(reports)), as_of)[0]
+    rows = explode_rows(reports) if rows is None else rows
+    return merge_usage(old, latest_writes(accepted_rows(rows, report_versions(reports, rows))), as_of)[0]
 
 
-def assign_usage_ids(old: DataFrame, reports: DataFrame, as_of: dt.datetime) -> DataFrame:
+def assign_usage_ids(old: DataFrame, reports: DataFrame, as_of: dt.datetime, rows: DataFrame | None = None) -> DataFrame:
     """Each key written by the load with its id: old keys keep theirs, new ones get fresh ids."""
-    return merge_usage(old, latest_writes(accepted_rows(reports)), as_of)[1]
+    rows = explode_rows(reports) if rows is None else rows
+    return merge_usage(old, latest_writes(accepted_rows(rows, report_versions(reports, rows))), as_of)[1]
 
 
 # -- entities -----------------------------------------------------------------

@@ -73,20 +73,19 @@ def collect_usage(spark: SparkSession, usage_reports: DataFrame, usage_stats: Da
                   out_dir: str, as_of: dt.datetime) -> DataFrame:
     """Parse, validate and merge landed reports into usage_stats; return one row per format.
 
-    Writes ``usage_report_quarantine``, ``usage_stats``, ``usage_ids``,
+    Writes ``usage_report_rows`` (each report is parsed once),
+    ``usage_report_quarantine``, ``usage_stats``, ``usage_ids``,
     ``usage_gates``, ``freshness``, ``usage_digest`` and ``viable_share``
     under ``out_dir``.
     """
-    versions = loads.report_versions(usage_reports)
-    write_table(versions, out_dir, "usage_report_versions")
+    write_table(loads.explode_rows(usage_reports), out_dir, "usage_report_rows")
+    rows = read_written(spark, out_dir, "usage_report_rows")
+    write_table(loads.report_versions(usage_reports, rows), out_dir, "usage_report_versions")
     versions = read_written(spark, out_dir, "usage_report_versions")
     write_table(versions.where(F.col("reason").isNotNull())
                 .select("report_path", "fetched_at", "reason", "rows_parsed"), out_dir, "usage_report_quarantine")
 
-    accepted = versions.where(F.col("reason").isNull()).select(*loads.VERSION_KEY)
-    rows = (loads.explode_rows(usage_reports).join(accepted, list(loads.VERSION_KEY), "left_semi")
-            .withColumn("usage_percentage", F.col("usage_text").try_cast("decimal(8,4)")))
-    writes = loads.latest_writes(rows)
+    writes = loads.latest_writes(loads.accepted_rows(rows, versions))
     write_table(writes, out_dir, "usage_writes")
     writes = read_written(spark, out_dir, "usage_writes")
 

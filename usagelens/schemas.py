@@ -128,3 +128,11 @@ LANDED_TABLES = {
 }
 
 ALL_TABLES = {**RAW_TABLES, **LANDED_TABLES}
+
+# What a raw column holds when an exported row lacks the field; LOAD_TIME stands for the time of the load.
+LOAD_TIME = "load time"
+RAW_DEFAULTS = {
+    "entities": {"is_default": True, "created_at": LOAD_TIME},
+    "entity_abilities": {"is_hidden": False},
+    "usage_stats": {"created_at": LOAD_TIME},
+}
