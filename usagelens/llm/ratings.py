@@ -25,8 +25,6 @@ from usagelens.llm.common import read
 SLOTS = 1 << 18
 #: What a word counts, whatever its number; shares of shapes add up to SHAPE_VALUE.
 WORD_VALUE, SHAPE_VALUE = 0.15, 4.0
-#: Grades of the rated documents: toxic, poorly written, good.
-TOXIC, POOR, GOOD = 0, 1, 2
 OUTSIDE = re.compile(r"^\W+|\W+$")
 SHAPES = ((re.compile(r"[^\W\d_a-z]{2,}"), "A"), (re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d+"), "0"))
 
@@ -35,7 +33,7 @@ SHAPES = ((re.compile(r"[^\W\d_a-z]{2,}"), "A"), (re.compile(r"[^\W\d_]+"), "a")
 class Fit:
     """How the weights are fitted."""
 
-    #: Rated rows that take part, at most, chosen by a hash of their id and text.
+    #: Rated rows that take part, at most, chosen by a hash of their id.
     rows: int = 8000
     passes: int = 8
     rate: float = 0.4
@@ -51,7 +49,7 @@ class Features(dict):
     most = 400_000
 
     def __missing__(self, written: str) -> tuple[int, int]:
-        word, shape = OUTSIDE.sub("", written).lower(), written[:40]
+        word, shape = OUTSIDE.sub("", written).lower(), written
         for pattern, sign in SHAPES:
             shape = pattern.sub(sign, shape)
         self[written] = found = crc32(word.encode("utf-8", "replace")) % SLOTS, crc32(f" {shape}".encode()) % SLOTS
@@ -125,25 +123,25 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], grades: int, rule: Fit =
 def train(rated: DataFrame, grades: int = 3, rule: Fit = Fit()) -> RatingModel:
     """Fit a model on ``rated`` (doc_id, text, grade), grades counting from 0.
 
-    At most ``rule.rows`` rows take part.  Rows with a null or blank text or
-    without a valid grade are left out.  Without any row, every grade is
-    about as likely.
+    All rows take part; :func:`graded` makes a bounded choice.  Rows with a
+    null or blank text or without a valid grade are left out.  Without any
+    row, every grade is about as likely.
     """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
         for batch in batches:
-            for grade, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for place, grade, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 slots, values = features.of(text)
                 if len(slots):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([grade], pa.int32()), pa.array([slots.astype("<i4").tobytes()]),
-                         pa.array([values.astype("<f4").tobytes()])], names=["grade", "slots", "shares"])
+                        [pa.array([place]), pa.array([grade], pa.int32()), pa.array([slots.astype("<i4").tobytes()]),
+                         pa.array([values.astype("<f4").tobytes()])], names=["place", "grade", "slots", "shares"])
 
     chosen = (rated.where(F.col("grade").between(0, grades - 1) & F.col("text").isNotNull())
-              .select(F.xxhash64("doc_id", "text").alias("place"), F.col("grade").cast("int"), F.col("text").cast("string"))
-              .orderBy("place", "grade").limit(rule.rows).select("grade", "text"))
+              .select(F.xxhash64("doc_id", "text").alias("place"), F.col("grade").cast("int"), F.col("text").cast("string")))
+    found = chosen.mapInArrow(vectors, "place long, grade int, slots binary, shares binary").collect()
     rows = [(row.grade, np.frombuffer(row.slots, "<i4"), np.frombuffer(row.shares, "<f4").astype(float))
-            for row in chosen.mapInArrow(vectors, "grade int, slots binary, shares binary").collect()]
+            for row in sorted(found, key=lambda row: (row.place, row.grade))]
     return RatingModel(*fit(rows, grades, rule))
 
 
@@ -164,11 +162,18 @@ def with_rating(docs: DataFrame, model: RatingModel, name: str = "rating") -> Da
     return docs.withColumn(name, F.arrow_udf(rate, "expected double, best double")(F.col("text").cast("string")))
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with the grade that their labels (doc_id, quality, toxic) give them; a document rated twice gets the lower."""
-    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    rated = labels.select("doc_id", grade.alias("grade")).groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    return docs.select("doc_id", "text").join(rated.where("grade is not null"), "doc_id")
+def graded(docs: DataFrame, labels: DataFrame, rule: Fit = Fit()) -> DataFrame:
+    """Documents with the grade that their labels (doc_id, quality, toxic) give them, a bounded choice of them.
+
+    The grade counts what a document passes: being well written and not being
+    toxic.  One rated twice gets the lower grade; one with a missing label
+    gets none.  The choice is made among the labels, so that only its ids
+    travel to the texts.
+    """
+    grade = (F.col("quality") == 1).cast("int") + (F.col("toxic") == 0).cast("int")
+    rated = (labels.select("doc_id", grade.alias("grade")).where("grade is not null")
+             .groupBy("doc_id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rule.rows))
+    return docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
 
 
 def rated_documents(spark: SparkSession, folder: str, least: float = 0.5) -> DataFrame:
