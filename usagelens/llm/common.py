@@ -13,6 +13,9 @@ from usagelens.sources.tables import table_path
 #: A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Whether Spark removes the shuffle files of a query as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -23,11 +26,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared work folder and read it back.
 
     This cuts the lineage: what follows starts from files that outlive the
-    executors which made them.
+    executors which made them.  The shuffle files of the write are of no more
+    use then, and are removed with it.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ from usagelens.llm.common import read, slices, stored
 from usagelens.llm.graph import components
 
 SHINGLE = 5
-SLOTS = 1 << 21
+SLOTS = 1 << 22
 CHUNK = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xCA5A826395121157, 0xA0761D6478BD642F)
@@ -89,7 +89,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # texts that touch without white space
     starts, stops = np.sort(np.append(starts, cuts)), np.sort(np.append(stops, cuts))
-    powers, inverse = _powers(max(22, int(len(data)).bit_length()))
+    powers, inverse = _powers(max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(numbers[data] * powers[:len(data)], out=sums[1:])
     words = mix((sums[stops] - sums[starts]) * inverse[starts], MIXERS[0])
@@ -109,7 +109,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def with_sets(docs: DataFrame) -> DataFrame:
     """Id, set size, a hash of the set (``node``) and the set of every row of ``docs`` (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             sets = list(shingle_sets(batch.column(1)))
             packed = [s.tobytes() for s in sets]
             nodes = [int.from_bytes(blake2b(s, digest_size=8).digest(), "little", signed=True) for s in packed]
