@@ -57,9 +57,9 @@ def test_ratings_on_unseen_texts(spark):
 
 def test_grades_follow_the_labels(spark):
     docs = spark.createDataFrame([(i, "x") for i in range(5)], "doc_id long, text string")
-    labels = spark.createDataFrame([(0, 1, 1), (1, 0, 0), (2, 1, 0), (3, None, None), (2, 0, 0)],
+    labels = spark.createDataFrame([(0, 1, 1), (1, 0, 0), (2, 1, 0), (3, None, None), (2, 0, 0), (4, 0, 1)],
                                    "doc_id long, quality int, toxic int")
-    assert sorted((r.doc_id, r.grade) for r in ratings.graded(docs, labels).collect()) == [(0, 0), (1, 1), (2, 1)]
+    assert sorted((r.doc_id, r.grade) for r in ratings.graded(docs, labels).collect()) == [(0, 1), (1, 1), (2, 1), (4, 0)]
 
 
 def test_languages_of_unseen_texts(spark, sf0001):
@@ -124,6 +124,7 @@ def test_packed_ids_are_those_of_the_texts(spark):
     texts = [None, "", *(" ".join(rng.choices(["one", "Two.", "three-four", "é!", "\x1c5"], k=rng.randint(1, 900)))
                          for _ in range(60))]
     path = packing.default_tokenizer()
+    texts = [*texts, "\ufb39. \u0a59, x\u0958! \u1e9b\u0323. e\u0301."]  # letters that the tokenizer takes apart
     pieces = packing.pack(frame(spark, texts), path, packing.Packing(width=256)).collect()
     whole = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
@@ -151,12 +152,14 @@ def test_conversations_read_back(spark):
 def test_equal_pages_are_written_once(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://b.example/x", long), (2, "http://a.example/", long), (3, "http://a.example/", "short"),
-             (4, None, "short"), (5, "http://a.example/", None)]
-    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), os.path.join(scratch, "w"))
+             (4, None, "short"), (5, "http://a.example/", None), (1 << 62, "http://a.example/", "late")]
+    rows = [(*page, "not a time") for page in pages]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string, captured string")
+    warc.write_archive(docs, os.path.join(scratch, "w"))
     index = warc.merge_index(warc.read_archive(spark, os.path.join(scratch, "w"))).collect()
     assert {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in index} == {
         1: (1200, "revisit", 2), 2: (1200, "response", None), 3: (5, "response", None), 4: (5, "response", None),
-        5: (0, "response", None)}
+        5: (0, "response", None), 1 << 62: (4, "response", None)}
     assert [r.url_key for r in index] == sorted((r.url_key for r in index), key=lambda k: k or "")
 
 

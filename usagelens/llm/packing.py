@@ -65,7 +65,7 @@ class WordIds(dict):
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ",.!" and word[:-1].isalpha():
+        if word[-1] in ",.!" and word[:-1].isalpha() and is_normalized("NFC", word):
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and "Σ" not in word and is_normalized("NFC", word):
             lower = word.lower()

@@ -46,12 +46,13 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
     payloads of at least ``revisit_bytes`` bytes, the one with the largest
     page_id is stored and the others refer to it.  Repeated rows that share
     this largest page_id are all stored; rows without a page_id refer to a
-    row that has one.  Ids grow as pages are fetched and stand for the time of
-    capture where there is no ``captured`` column.  An empty table gives no
+    row that has one.  The time of capture comes from a ``captured`` column of
+    times; without one, all records have the same.  An empty table gives no
     records.
     """
     body = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    captured = F.col("captured") if "captured" in pages.columns else F.timestamp_seconds("page_id")
+    timed = dict(pages.dtypes).get("captured", "").startswith("timestamp")
+    captured = F.col("captured") if timed else F.timestamp_seconds(F.lit(0))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("body"),
                          captured.cast("timestamp").alias("captured"), F.octet_length(body).alias("size"),
                          F.sha1(body.cast("binary")).alias("digest"))
