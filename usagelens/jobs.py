@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import entities as ent
-from usagelens.operators import insights, loads, marts, metrics, model, quality
+from usagelens.operators import evolution, history, insights, links, loads, marts, metrics, model, moves, quality, reconcile
 from usagelens.operators import usage as use
 from usagelens.plans import audit, collect, dashboard, refresh
-from usagelens.session import work_dir
+from usagelens.session import shared_dir, work_dir
 from usagelens.sources import docs, index, reports
 from usagelens.sources.sinks import read_written, write_table
 from usagelens.sources.tables import Warehouse, table_glob
@@ -330,6 +330,36 @@ def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
     return index.ingest_manifest(wh.index_pages, wh.usage_reports)
 
 
+def reconcile_usage(spark: SparkSession, root: str) -> DataFrame:
+    wh, out = Warehouse(spark, root), work_dir(spark, "reconcile_usage")
+    write_table(reports.explode_rows(wh.usage_reports), out, "rows")
+    rows = read_written(spark, out, "rows")
+    write_table(loads.report_versions(wh.usage_reports, rows), out, "versions")
+    return reconcile.reconcile_usage(wh.usage_reports, rows, read_written(spark, out, "versions"), wh.usage_stats)
+
+
+def entity_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.entity_history(Warehouse(spark, root).entity_docs)
+
+
+def move_combinations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    wh, out = Warehouse(spark, root), out_dir or work_dir(spark, "move_combinations")
+    write_table(moves.winning_moves(wh.entity_docs), out, "winning_moves")
+    winners = read_written(spark, out, "winning_moves")
+    write_table(moves.entity_moves(winners), out, "entity_moves")
+    return moves.move_combinations(winners, use.clean_usage(wh.usage_stats))
+
+
+def link_usage_names(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    wh, out = Warehouse(spark, root), out_dir or work_dir(spark, "link_usage_names")
+    write_table(links.link_usage_names(wh.entities, wh.usage_stats), out, "usage_name_links")
+    return read_written(spark, out, "usage_name_links")
+
+
+def meta_evolution(spark: SparkSession, root: str) -> DataFrame:
+    return evolution.meta_evolution(use.clean_usage(Warehouse(spark, root).usage_stats))
+
+
 # -- quality ------------------------------------------------------------------
 
 def completeness_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -381,7 +411,7 @@ def model_fallback(spark: SparkSession, root: str) -> DataFrame:
 def _forest(spark: SparkSession, root: str) -> model.UsageForest:
     out = work_dir(spark, "usage_forest")
     write_table(training_set(spark, root), out, "training_set")
-    return model.UsageForest(read_written(spark, out, "training_set"))
+    return model.UsageForest(read_written(spark, out, "training_set"), store=shared_dir(spark, "usage_models"))
 
 
 def usage_forest(spark: SparkSession, root: str) -> DataFrame:

@@ -8,15 +8,21 @@ and small results reach the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelens.functions import ratio
 from usagelens.operators.entities import STAT_COLUMNS
 from usagelens.operators.ordering import top_k
 from usagelens.operators.usage import FACT_CTES
+from usagelens.sources.sinks import read_optional
 
 ROW_KEY = ("usage_id", "fact_entity_id", "dim_entity_id")
 FEATURES = ("total_stats", *STAT_COLUMNS, "generation", "type_encoded", "offensive_ratio",
@@ -117,11 +123,15 @@ class UsageForest:
 
     With fewer than ``MIN_MATCHED_ROWS`` rows nothing is fitted, and all
     results are empty.
+
+    With a ``store``, a folder, the fitted model is kept there under a
+    fingerprint of its training data and settings, and a forest over the same
+    data loads it instead of fitting anew.
     """
 
     def __init__(self, training: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                 seed: int = SEED, test_fraction: float = TEST_FRACTION):
-        self.training = training
+                 seed: int = SEED, test_fraction: float = TEST_FRACTION, store: str | None = None):
+        self.training, self.store = training, store
         self.features = model_features(training, "entity_name").withColumn("split", split_column(seed, test_fraction))
         self.num_trees, self.max_depth, self.seed = num_trees, max_depth, seed
         self.model: RandomForestRegressionModel | None = None
@@ -139,9 +149,28 @@ class UsageForest:
                 featuresCol="features_vec", labelCol="label", predictionCol="predicted_usage", weightCol="rows",
                 numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed,
                 featureSubsetStrategy="all", subsamplingRate=1.0, maxMemoryInMB=1024, cacheNodeIds=True)
-            self.model = forest.fit(self._vectors(rows))
+            self.model = self._kept(forest, train, lambda: forest.fit(self._vectors(rows)))
         return self.model
 
+    def _kept(self, forest: RandomForestRegressor, train: DataFrame,
+              fit: Callable[[], RandomForestRegressionModel]) -> RandomForestRegressionModel:
+        """The stored model of this training data, else a new one, which is stored."""
+        if self.store is None:
+            return fit()
+        row = F.xxhash64("features", "label").cast("decimal(20,0)")
+        data = train.agg(F.count("*"), F.sum(row)).first()
+        settings = sorted((p.name, str(v)) for p, v in forest.extractParamMap().items())
+        mark = sha256(repr((tuple(data), settings)).encode()).hexdigest()
+        spark, log = self.training.sparkSession, f"{self.store}/fitted"
+        known = read_optional(spark, log, T.StructType.fromDDL("mark string, path string")).where(F.col("mark") == mark).first()
+        if known is not None:
+            return RandomForestRegressionModel.load(known.path)
+        model, path = fit(), f"{self.store}/forest-{uuid4().hex}"
+        model.save(path)
+        # Only a model that is written whole gets into the log.
+        spark.createDataFrame([(mark, path)], "mark string, path string").coalesce(1).write.mode("append").parquet(log)
+        return model
+
     def predict(self, rows: DataFrame) -> DataFrame:
         if self.fit() is None:
             return rows.where("false").withColumn("predicted_usage", F.lit(None).cast("double"))

@@ -36,8 +36,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` under the shared checkpoint folder, where later runs find what this one leaves.
 
     A local-mode session without a checkpoint folder gets a new temporary
     one; on a cluster the folder must be configured, because a machine-local
@@ -48,7 +48,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder")
         root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="usagelens-"))
-    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{name}"
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    return shared_dir(spark, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def local_session(app: str = "usagelens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
