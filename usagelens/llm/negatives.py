@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from usagelens.llm.common import stored
 from usagelens.llm.vectors import whole_rows
 
-STRETCH = 8
+STRETCH = 16
 #: How far above the lowest useful score each search starts, as a share of the way to the highest.
 STEPS = (0.7, 0.45, 0.25, 0.1, 0.0)
-#: Anchors whose partial scores are held together.
-TOGETHER = 64
+#: Anchors whose partial scores are held together, and rows that are indexed together.
+TOGETHER, BLOCK = 64, 2048
 
 
 @dataclass(frozen=True)
@@ -67,16 +67,21 @@ class Index:
     def search(self, queries: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the rows that score ``least`` or more with it, and their scores."""
         values, rest = self.arranged(queries)
-        rows = np.arange(len(self.rows))
+        rows, known, left = np.arange(len(self.rows)), self.values, self.left
         scores = np.zeros((len(queries), len(rows)))
-        gain = np.outer(rest[:, 0], self.left[:, 0])
+        gain = np.outer(rest[:, 0], left[:, 0])
         for at in range(rest.shape[1] - 1):
             near = (scores + gain >= least[:, None]).any(axis=0)
-            rows, scores, gain = rows[near], scores[:, near], gain[:, near]
-            listed = np.flatnonzero(rest[:, at].max() * self.left[rows, at] >= max(least.min(), 0))
+            if 4 * np.count_nonzero(near) < 3 * len(near):  # fewer are not worth copying the others
+                rows, known, left, scores, gain = rows[near], known[near], left[near], scores[:, near], gain[:, near]
             part = slice(at * STRETCH, (at + 1) * STRETCH)
-            scores[:, listed] += values[:, part] @ self.values[rows[listed], part].T
-            gain[:, listed] = np.outer(rest[:, at + 1], self.left[rows[listed], at + 1])
+            listed = rest[:, at].max() * left[:, at] >= max(least.min(), 0)
+            if listed.all():
+                scores += values[:, part] @ known[:, part].T
+                gain = np.outer(rest[:, at + 1], left[:, at + 1])
+            else:
+                scores[:, listed] += values[:, part] @ known[listed, part].T
+                gain[:, listed] = np.outer(rest[:, at + 1], left[listed, at + 1])
         for query, reach, floor in zip(queries, scores + gain >= least[:, None], least, strict=True):
             found = rows[reach]
             exact = self.rows[found] @ query
@@ -98,18 +103,27 @@ class Windows:
     same: bool
     most: int
 
-    def fill(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each window, its best rows in a block: (window, ids, scores), ties by smaller id."""
+    def fill(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray,
+             best: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each window, its best rows in a block: (window, ids, scores), ties by smaller id.
+
+        ``best`` holds the best scores of each window in earlier blocks,
+        ascending, and is brought up to date.  What scores less than all of
+        them is of no use, so once a window is full its threshold only rises.
+        """
         index = Index(rows)
+        low = np.maximum(self.low, best[:, 0])
         first = np.searchsorted(self.anchor, np.arange(len(self.ids) + 1))
         wanted = np.flatnonzero(np.diff(first))
         if not len(wanted) or not len(rows):
             return
-        floors = np.minimum.reduceat(self.low, first[wanted])
+        floors = np.minimum.reduceat(low, first[wanted])
+        full = np.minimum.reduceat(best[:, 0], first[wanted]) >= 0
         tops = np.minimum(np.minimum.reduceat(self.high, first[wanted]),
                           np.linalg.norm(self.vectors[wanted].astype(float), axis=1) * index.left[:, 0].max())
         for start in range(0, len(wanted), TOGETHER):
             open_, floor, top = (a[start:start + TOGETHER] for a in (wanted, floors, tops))
+            top = np.where(full[start:start + TOGETHER], floor, top)
             for step in STEPS:
                 least = np.ceil(floor + step * np.maximum(top - floor, 0))
                 missing = np.zeros(len(open_), bool)
@@ -117,14 +131,17 @@ class Windows:
                     anchor = open_[i]
                     fits = ((labels[found] == self.labels[anchor]) == self.same) & (ids[found] != self.ids[anchor])
                     found, scores = found[fits], scores[fits]
-                    best = np.lexsort((ids[found], -scores))
-                    found, scores = found[best], scores[best]
+                    order = np.lexsort((ids[found], -scores))
+                    found, scores = found[order], scores[order]
                     chosen = []
                     for window in range(first[anchor], first[anchor + 1]):
-                        inside = np.flatnonzero((scores >= self.low[window]) & (scores <= self.high[window]))[:self.most]
-                        chosen.append((window, ids[found[inside]], scores[inside]))
-                        missing[i] |= len(inside) < self.most and least[i] > self.low[window]
+                        inside = np.flatnonzero((scores >= low[window]) & (scores <= self.high[window]))[:self.most]
+                        if len(inside):
+                            chosen.append((window, ids[found[inside]], scores[inside]))
+                        missing[i] |= len(inside) < self.most and least[i] > low[window]
                     if not missing[i]:
+                        for window, _, reached in chosen:
+                            best[window] = np.sort(np.append(best[window], reached))[-self.most:]
                         yield from chosen
                 open_, floor, top = open_[missing], floor[missing], top[missing]
                 if not len(open_):
@@ -138,10 +155,11 @@ def filled(embeddings: DataFrame, windows: Windows, rule: MiningRule) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = Windows(*sent.value)
-        for batch in batches:
+        best = np.full((len(wanted.anchor), wanted.most), -1)
+        for batch in (whole.slice(at, BLOCK) for whole in batches for at in range(0, len(whole), BLOCK)):
             places, rows = whole_rows(batch.column(2), rule.scale, width, shorter=True)
             ids, labels = (batch.column(i).to_numpy(zero_copy_only=False)[places] for i in (0, 1))
-            found = list(wanted.fill(ids, labels, rows))
+            found = list(wanted.fill(ids, labels, rows, best))
             if found:
                 numbers, near, scores = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
