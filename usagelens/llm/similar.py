@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.common import read, slices, stored
+from usagelens.llm.common import discard, read, slices, stored
 from usagelens.llm.graph import components
 
 SHINGLE = 5
@@ -125,6 +125,14 @@ def slot(values: np.ndarray) -> np.ndarray:
     return (mix(values, MIXERS[4]) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
 
 
+def numbers_in(column: pa.Array) -> np.ndarray:
+    """The 64-bit numbers of a column without nulls that holds one, or a binary string of many, in each row."""
+    if column.type == pa.int64():
+        return column.to_numpy().view(np.uint64)
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]].view(np.uint64)
+
+
 def hashed_counts(values: DataFrame) -> np.ndarray:
     """How many 64-bit numbers fall in each of SLOTS hashed slots.
 
@@ -134,9 +142,7 @@ def hashed_counts(values: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.uint32)
         for batch in batches:
-            column = batch.column(0).drop_null()
-            found = (column.to_numpy().view(np.uint64) if column.type == pa.int64()
-                     else np.frombuffer(b"".join(column.to_pylist()), np.uint64))
+            found = numbers_in(batch.column(0)) if len(batch) else np.empty(0, np.uint64)
             for at in range(0, len(found), 1 << 20):
                 total += np.bincount(slot(found[at:at + (1 << 20)]), minlength=SLOTS).astype(np.uint32)
         for part, counts in enumerate(total.reshape(-1, CHUNK)):
@@ -182,7 +188,7 @@ def first_shingles(sets: DataFrame, classes: np.ndarray, order: int, rule: JoinR
                 seen.add(nodes[i])
                 tokens = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint64)
                 most = len(tokens) - -(-len(tokens) * rule.num // rule.den) + 1
-                rank = classes[slot(tokens)] | mix(tokens, MIXERS[order % 4] + 2 * order) >> np.uint64(6)
+                rank = classes[slot(tokens)].astype(np.uint64) << np.uint64(58) | mix(tokens, MIXERS[order % 4] + 2 * order) >> np.uint64(6)
                 first = np.argpartition(rank, most - 1)[:most] if most < len(tokens) else np.arange(len(tokens))
                 first = first[np.argsort(rank[first])]
                 found.append((tokens[first], nodes[i], len(tokens)))
@@ -219,8 +225,10 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: JoinRule) -> DataFrame:
 
     known = stored(sets.where(F.arrow_udf(present, "boolean")("node")).groupBy("node")
                    .agg(F.first("shingles").alias("shingles")), "compared")
-    return (pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-            .where(F.arrow_udf(agree, "boolean")("left", "right")).select("a", "b"))
+    found = stored(pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
+                   .where(F.arrow_udf(agree, "boolean")("left", "right")).select("a", "b"), "links")
+    discard(pairs, known)
+    return found
 
 
 def shared_shingles(sets: DataFrame, rule: JoinRule) -> list[DataFrame]:
@@ -229,7 +237,7 @@ def shared_shingles(sets: DataFrame, rule: JoinRule) -> list[DataFrame]:
     A set without any is not looked at under the next order.
     """
     counts = hashed_counts(sets.select("shingles"))
-    classes = np.log2(np.maximum(counts, 1)).astype(np.uint64) << np.uint64(58)
+    classes = np.log2(np.maximum(counts, 1)).astype(np.uint8)
     same = Window.partitionBy("token")
     among, found = None, []
     for order in range(rule.orders):
@@ -289,7 +297,9 @@ def similar_groups(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     close = components(verified(central_pairs(shared[-1], rule), sets, rule))
     links = verified(outer_pairs(shared, close, rule), sets, rule)
     groups = components(links.union(close.select("node", "root")))
-    rows = sets.select("doc_id", "size", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ids = stored(sets.select("doc_id", "size", "node"), "ids")
+    discard(sets, links, *shared)
+    rows = ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rows.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
     return (rows.join(first, "root", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
