@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 from usagelens import jobs
+from usagelens.sources import docs
 from usagelens.sources.tables import Warehouse
 
 
@@ -63,9 +64,34 @@ def test_kpi_text_reads_back(spark, sf001):
 
 
 def test_plans_have_no_python_and_push_filters(spark, sf001):
-    for name in ("usage_fact", "type_effectiveness", "meta_trends", "parse_usage_reports",
-                 "quarantine_entity_docs", "constraint_violations"):
-        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    wh, m = Warehouse(spark, sf001), jobs.Model(spark, sf001)
+    for name, df in {"usage_fact": m.fact, "type_effectiveness": m.effectiveness, "meta_trends": m.trends,
+                     "parse_usage_reports": jobs.parse_usage_reports(spark, sf001),
+                     "quarantine_entity_docs": docs.quarantine_entity_docs(wh.entity_docs),
+                     "constraint_violations": jobs.constraint_violations(spark, sf001)}.items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
     plan = jobs.clean_usage(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(entity_name), IsNotNull(format), IsNotNull(usage_percentage)" in plan
+
+
+def test_jobs_leave_their_tables(spark, sf0001, sf001, scratch):
+    for job, names in {
+            "entity_dimension": ["entity_dim"], "usage_fact": ["usage_facts"], "type_effectiveness": ["type_effectiveness"],
+            "meta_trends": ["meta_trends"], "upsert_entities": ["entities"], "type_distribution": ["type_analysis"],
+            "replace_children": ["entity_types", "entity_stats", "entity_abilities"], "dashboard_kpis": ["dashboard_kpis"],
+            "quarantine_entity_docs": ["entity_docs_quarantine"],
+            "quarantine_usage_reports": ["usage_reports_quarantine"]}.items():
+        out = os.path.join(scratch, job)
+        result = bag(getattr(jobs, job)(spark, sf001 if job == "quarantine_usage_reports" else sf0001, out_dir=out))
+        assert result and result == bag(spark.read.parquet(os.path.join(out, f"{names[0]}.parquet"))), job
+        assert all(spark.read.parquet(os.path.join(out, f"{name}.parquet")).count() for name in names), job
+
+
+def test_missing_marts_count_as_empty(spark, sf0001, scratch):
+    marts = os.path.join(scratch, "marts")
+    jobs.entity_dimension(spark, sf0001, marts)
+    rows = {r.dataset for r in jobs.dashboard_export(spark, sf0001, os.path.join(scratch, "run"), marts_dir=marts).collect()}
+    assert "entity_dim" in rows and not rows & {"usage_facts", "type_effectiveness", "meta_trends", "dashboard_kpis"}
+    for name in ("usage_distribution", "type_coverage"):
+        assert spark.read.parquet(os.path.join(scratch, "run", "export", f"{name}.parquet")).columns

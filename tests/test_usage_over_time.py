@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import pytest
 
 from tests.test_docs import T0, URL, body, rows
 from tests.test_loads import AS_OF, report, usage_table
 from usagelens import schemas
-from usagelens.operators import evolution, history, links, loads, model, moves, reconcile
+from usagelens.operators import cube, evolution, history, links, loads, model, moves, reconcile, tiers
 from usagelens.operators.usage import clean_usage
 from usagelens.sources import reports
 
@@ -59,6 +59,36 @@ def test_entries_exits_and_shift(spark):
         ("B", "2025-02", 1, None, None, None, "elk", None)]
 
 
+def test_months_without_a_name_count_as_zero(spark):
+    usage = clean_usage(usage_table(spark, [
+        (1, "owl", "a", "10", "2025-1"), (2, "Owl", "A", "6", "2025-01"), (3, "fox", "a", "4", "2025-02"),
+        (4, "owl", "b", "4", "2025-02"), (5, "owl", "c", "5", "2025-02"), (6, "owl", "c", "90", "2025-13")]))
+    found = tiers.tier_performance(usage).drop("best_rank").collect()
+    assert sorted(map(tuple, found)) == [("fox", "A", 1, 2, 2.0, 1), ("owl", "A", 1, 2, 4.0, 2), ("owl", "B", 1, 1, 4.0, 3),
+                                         ("owl", "C", 1, 1, 5.0, 1)]
+
+
+def test_cube_matches_a_plain_count(spark):
+    rows = [(e, f, m, g, t, Decimal(u)) for e, f, m, g, t, u in [
+        (1, "A", "2025-1", 1, "ice", "12"), (1, "A", "2025-01", 1, "ice", "3"), (2, "A", "2024-12", 1, None, "10"),
+        (2, "B", "bad", 1, None, "1"), (3, "B", None, 2, "ice", "0.5"), (3, "A", "2025-02", 2, "ice", "9.9999")]]
+    data = spark.createDataFrame(rows, "entity_id long, format string, month_year string, generation int, "
+                                       "primary_type string, usage_percentage decimal(8,4)")
+    groups: dict[tuple, list] = {}
+    for e, f, m, g, t, u in rows:
+        month = f"{m[:5]}{int(m[5:]):02}" if m and m[:4].isdigit() else None
+        values = {"format": f, "year": month and int(month[:4]), "month_year": month, "generation": g, "primary_type": t}
+        for time in ((), ("year",), ("year", "month_year")):
+            for others in product([0, 1], repeat=3):
+                split = {*time, *(k for k, on in zip(("format", "generation", "primary_type"), others, strict=True) if on)}
+                key = ",".join(k for k in values if k in split), *(v if k in split else None for k, v in values.items())
+                groups.setdefault(key, []).append((e, u))
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in cube.usage_cube(data).collect()}
+    assert len({key[0] for key in found}) == 24
+    assert found == {k: (len(v), len({e for e, _ in v}), len({e for e, u in v if u >= 10}),
+                         pytest.approx(float(sum(u for _, u in v)) / len(v)), max(u for _, u in v)) for k, v in groups.items()}
+
+
 def test_names_link_despite_accents_and_punctuation(spark):
     catalog = spark.createDataFrame([(4, "frost-owl"), (2, "Frost Owl"), (3, "--"), (5, "mr.-tide")], "id long, name string")
     names = ["fróst owl", "fro\u0301st owl", "Frost-Owl", "Frost-Owl", "!", "nobody", None]

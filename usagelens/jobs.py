@@ -13,12 +13,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import entities as ent
-from usagelens.operators import evolution, history, insights, links, loads, marts, metrics, model, moves, quality, reconcile
+from usagelens.operators import (
+    cube,
+    evolution,
+    history,
+    insights,
+    links,
+    loads,
+    marts,
+    metrics,
+    model,
+    moves,
+    quality,
+    reconcile,
+    tiers,
+)
 from usagelens.operators import usage as use
 from usagelens.plans import audit, collect, dashboard, refresh
 from usagelens.session import shared_dir, work_dir
 from usagelens.sources import docs, index, reports
-from usagelens.sources.sinks import read_written, write_table
+from usagelens.sources.sinks import export_csv, read_written, write_table, written
 from usagelens.sources.tables import Warehouse, table_glob
 from usagelens.streaming import entities as stream_entities
 from usagelens.streaming import usage as stream_usage
@@ -118,12 +132,12 @@ def top_total_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # -- dimension, fact and marts ------------------------------------------------
 
-def entity_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Model(spark, root).dim
+def entity_dimension(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(Model(spark, root).dim, out_dir or work_dir(spark, "entity_dimension"), "entity_dim")
 
 
-def usage_fact(spark: SparkSession, root: str) -> DataFrame:
-    return Model(spark, root).fact
+def usage_fact(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(Model(spark, root).fact, out_dir or work_dir(spark, "usage_fact"), "usage_facts")
 
 
 def matched_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -134,16 +148,16 @@ def usage_with_types(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).with_types
 
 
-def type_effectiveness(spark: SparkSession, root: str) -> DataFrame:
-    return Model(spark, root).effectiveness
+def type_effectiveness(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(Model(spark, root).effectiveness, out_dir or work_dir(spark, "type_effectiveness"), "type_effectiveness")
 
 
 def monthly_top_usage(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).monthly
 
 
-def meta_trends(spark: SparkSession, root: str) -> DataFrame:
-    return Model(spark, root).trends
+def meta_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(Model(spark, root).trends, out_dir or work_dir(spark, "meta_trends"), "meta_trends")
 
 
 def top_types(spark: SparkSession, root: str) -> DataFrame:
@@ -209,9 +223,21 @@ def centralization(spark: SparkSession, root: str) -> DataFrame:
     return metrics.centralization(Model(spark, root).fact)
 
 
-def dashboard_kpis(spark: SparkSession, root: str, analysis_date: dt.date | None = None) -> DataFrame:
-    m = Model(spark, root)
-    return metrics.dashboard_kpis(m.fact, m.effectiveness, analysis_date or DEFAULT_AS_OF.date())
+def dashboard_kpis(spark: SparkSession, root: str, analysis_date: dt.date | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    m, out = Model(spark, root), out_dir or work_dir(spark, "dashboard_kpis")
+    kpis = written(metrics.dashboard_kpis(m.fact, m.effectiveness, analysis_date or DEFAULT_AS_OF.date()),
+                   out, "dashboard_kpis")
+    export_csv(kpis, out, "dashboard_kpis.csv")
+    return kpis
+
+
+def usage_cube(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "usage_cube")
+    matched = Model(spark, root).pairs.where("entity_id is not null").withColumnRenamed("dim_generation", "generation")
+    levels = written(cube.usage_cube(matched), out, "usage_cube")
+    export_csv(levels, out, "usage_cube_dashboard.csv")
+    return levels
 
 
 # -- raw-table reports --------------------------------------------------------
@@ -230,8 +256,9 @@ def entity_profile(spark: SparkSession, root: str) -> DataFrame:
     return metrics.entity_profile(Warehouse(spark, root).entities)
 
 
-def type_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.type_distribution(Warehouse(spark, root).entity_types)
+def type_distribution(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(metrics.type_distribution(Warehouse(spark, root).entity_types),
+                   out_dir or work_dir(spark, "type_distribution"), "type_analysis").orderBy("position")
 
 
 def daily_summary(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
@@ -263,8 +290,9 @@ def decode_entity_docs(spark: SparkSession, root: str) -> DataFrame:
     return docs.decode_entity_docs(Warehouse(spark, root).entity_docs)
 
 
-def quarantine_entity_docs(spark: SparkSession, root: str) -> DataFrame:
-    return docs.quarantine_entity_docs(Warehouse(spark, root).entity_docs)
+def quarantine_entity_docs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(docs.quarantine_entity_docs(Warehouse(spark, root).entity_docs),
+                   out_dir or work_dir(spark, "quarantine_entity_docs"), "entity_docs_quarantine")
 
 
 def _winners(spark: SparkSession, root: str) -> DataFrame:
@@ -287,24 +315,31 @@ def shred_abilities(spark: SparkSession, root: str) -> DataFrame:
     return docs.shred_abilities(_winners(spark, root))
 
 
-def upsert_entities(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def upsert_entities(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                    out_dir: str | None = None) -> DataFrame:
     wh = Warehouse(spark, root)
     header = docs.shred_entities(docs.winning_docs(wh.entity_docs))
-    return loads.merge_entities(wh.entities, header, as_of or DEFAULT_AS_OF)
+    return written(loads.merge_entities(wh.entities, header, as_of or DEFAULT_AS_OF),
+                   out_dir or work_dir(spark, "upsert_entities"), "entities")
 
 
-def replace_children(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    winners = docs.winning_docs(wh.entity_docs)
-    return loads.replace_children(wh.entity_types, docs.shred_entities(winners), docs.shred_types(winners))
+def replace_children(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the type, stat and ability rows as they stand after a load; returns the type rows."""
+    wh, out = Warehouse(spark, root), out_dir or work_dir(spark, "replace_children")
+    winners = written(docs.winning_docs(wh.entity_docs), out, "winning_docs")
+    loaded = docs.shred_entities(winners)
+    for name, shred in (("entity_stats", docs.shred_stats), ("entity_abilities", docs.shred_abilities)):
+        write_table(loads.replace_children(wh.table(name), loaded, shred(winners)), out, name)
+    return written(loads.replace_children(wh.entity_types, loaded, docs.shred_types(winners)), out, "entity_types")
 
 
 def parse_usage_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.parse_usage_reports(Warehouse(spark, root).usage_reports)
 
 
-def quarantine_usage_reports(spark: SparkSession, root: str) -> DataFrame:
-    return loads.quarantine_usage_reports(Warehouse(spark, root).usage_reports)
+def quarantine_usage_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return written(loads.quarantine_usage_reports(Warehouse(spark, root).usage_reports),
+                   out_dir or work_dir(spark, "quarantine_usage_reports"), "usage_reports_quarantine")
 
 
 def upsert_usage(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -360,6 +395,10 @@ def meta_evolution(spark: SparkSession, root: str) -> DataFrame:
     return evolution.meta_evolution(use.clean_usage(Warehouse(spark, root).usage_stats))
 
 
+def tier_performance(spark: SparkSession, root: str) -> DataFrame:
+    return tiers.tier_performance(use.clean_usage(Warehouse(spark, root).usage_stats))
+
+
 # -- quality ------------------------------------------------------------------
 
 def completeness_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -403,9 +442,15 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return model.train_test_split(training_set(spark, root))
 
 
-def model_fallback(spark: SparkSession, root: str) -> DataFrame:
-    m = Model(spark, root)
-    return model.model_fallback(model.training_set(m.fact, m.dim), m.fact)
+def model_fallback(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the usage model can be fitted; if not, the top usage and its distribution are written in its place."""
+    m, out = Model(spark, root), out_dir or work_dir(spark, "model_fallback")
+    fact = written(m.fact, out, "usage_facts")
+    decision = written(model.model_fallback(model.training_set(fact, m.dim), fact), out, "model_fallback")
+    if decision.first()["mode"] == "limited":
+        write_table(metrics.top_usage(fact), out, "top_usage")
+        write_table(metrics.usage_distribution(fact), out, "usage_distribution")
+    return decision
 
 
 def _forest(spark: SparkSession, root: str) -> model.UsageForest:
@@ -437,8 +482,10 @@ def underrated(spark: SparkSession, root: str) -> DataFrame:
 # -- insights and run records -------------------------------------------------
 
 def _analysis(spark: SparkSession, root: str) -> dashboard.Analysis:
-    m = Model(spark, root)
-    return dashboard.analyse(m.dim, m.fact, m.effectiveness)
+    m, out = Model(spark, root), work_dir(spark, "analysis")
+    dim, fact = written(m.dim, out, "entity_dim"), written(m.fact, out, "usage_facts")
+    effectiveness = written(m.effectiveness, out, "type_effectiveness")
+    return dashboard.analyse(dim, fact, effectiveness, out, shared_dir(spark, "usage_models"))
 
 
 def strategic_insights(spark: SparkSession, root: str) -> DataFrame:
@@ -505,12 +552,20 @@ def load_sufficiency(spark: SparkSession, root: str, as_of: dt.datetime | None =
 
 
 def dashboard_export(spark: SparkSession, root: str, out_dir: str | None = None,
-                     as_of: dt.datetime | None = None) -> DataFrame:
+                     as_of: dt.datetime | None = None, marts_dir: str | None = None) -> DataFrame:
+    """Analyse the marts and export dashboard datasets.
+
+    The marts are built first, unless ``marts_dir`` names a folder of stored
+    ones; a mart that is missing there counts as empty.
+    """
     out = out_dir or work_dir(spark, "dashboard_export")
-    marts_dir = f"{out}/marts"
-    refresh.refresh_marts(spark, Warehouse(spark, root), marts_dir, as_of or DEFAULT_AS_OF).collect()
-    schemas = {name: spark.read.parquet(f"{marts_dir}/{name}.parquet").schema for name in dashboard.DATASETS}
-    return dashboard.dashboard_export(spark, marts_dir, f"{out}/export", as_of or DEFAULT_AS_OF, schemas)
+    if marts_dir is None:
+        marts_dir = f"{out}/marts"
+        refresh.refresh_marts(spark, Warehouse(spark, root), marts_dir, as_of or DEFAULT_AS_OF)
+    m = Model(spark, root)
+    built = zip(dashboard.DATASETS, (m.dim, m.fact, m.effectiveness, m.trends), strict=True)
+    return dashboard.dashboard_export(spark, marts_dir, f"{out}/export", as_of or DEFAULT_AS_OF,
+                                      {name: df.schema for name, df in built}, shared_dir(spark, "usage_models"))
 
 
 # -- streams ------------------------------------------------------------------

@@ -32,6 +32,12 @@ def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def written(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` under ``root`` and return the stored table."""
+    write_table(df, root, name)
+    return read_written(df.sparkSession, root, name)
+
+
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table, or a typed empty frame when it does not exist."""
     try:
