@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from usagelens.operators import model
+from usagelens.operators import forest, model
 from usagelens.operators.entities import STAT_COLUMNS
 
 
@@ -75,6 +75,16 @@ def test_forest_ignores_session_settings(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_forest_is_the_same_however_soon_its_trees_are_cut_into_parts(spark, scratch):
+    whole = model.UsageForest(_training(spark, 600), num_trees=6)
+    cut = forest.fit(whole.trained, f"{scratch}/cut", 6, whole.max_depth, whole.seed, part_rows=40)
+    assert cut.parts.count() > 6 * 5 and (cut.top["feature"] >= 0).any()
+    assert max(len(r.nodes) for r in cut.parts.collect()) <= 2 * 40 * forest.NODE.itemsize  # no task grows a whole tree
+    assert sorted(cut.predict(whole.points).collect()) == sorted(whole.fit().predict(whole.points).collect())
+    pairs = zip(cut.importances(), whole.fit().importances(), strict=True)
+    assert all(math.isclose(a, b, rel_tol=1e-6) for a, b in pairs)
+
+
 def test_too_few_rows_fit_nothing(spark):
     for n in (0, 4):
         forest = model.UsageForest(_training(spark, 5).where(F.col("usage_id") < n))
