@@ -89,6 +89,14 @@ def test_cube_matches_a_plain_count(spark):
                          pytest.approx(float(sum(u for _, u in v)) / len(v)), max(u for _, u in v)) for k, v in groups.items()}
 
 
+def test_cube_moves_usage_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(cube, "TASK_ROWS", 1)
+    data = spark.createDataFrame([(1, "A", "2025-01", 1, "ice", Decimal(1))], "entity_id long, format string, month_year string, "
+                                 "generation int, primary_type string, usage_percentage decimal(8,4)")
+    plan = cube.usage_cube(data)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan  # rows by entity, then sums by group
+
+
 def test_names_link_despite_accents_and_punctuation(spark):
     catalog = spark.createDataFrame([(4, "frost-owl"), (2, "Frost Owl"), (3, "--"), (5, "mr.-tide")], "id long, name string")
     names = ["fróst owl", "fro\u0301st owl", "Frost-Owl", "Frost-Owl", "!", "nobody", None]
