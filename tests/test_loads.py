@@ -11,7 +11,7 @@ from usagelens.operators import loads
 from usagelens.plans import audit
 from usagelens.sources import reports
 from usagelens.sources.docs import winning_docs
-from usagelens.sources.extracts import land_extracts
+from usagelens.sources.extracts import land_extracts, typed_extract
 from usagelens.sources.tables import Warehouse
 from usagelens.streaming.entities import EntityDocStream
 from usagelens.streaming.usage import UsageReportStream
@@ -97,6 +97,12 @@ def test_entities_without_a_valid_document_count_as_attempted(spark, sf0001):
     assert [tuple(r) for r in audit.audit_entities(docs.limit(0), wh.entities).collect()] == [("entities", None, 0, 0, 0, None)]
 
 
+def test_extract_lines_are_decoded_once(spark):
+    lines = spark.createDataFrame([('{"id": 1}',)], "value string")
+    landed = typed_extract(lines, "usage_stats", AS_OF).where("accepted").drop("value", "accepted")
+    assert landed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_absent_fields_take_defaults_and_nulls_stay(spark, scratch):
     lines = ['{"id": 1, "name": " A\\u00e9\\n ", "created_at": "2020-01-02 03:04:05.123456"}',
              '{"id": 2, "is_default": null, "created_at": null, "height": 12, "unknown": {"x": 1}}',

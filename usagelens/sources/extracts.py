@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions import try_cast
 from usagelens.schemas import LOAD_TIME, RAW_DEFAULTS, RAW_TABLES
-from usagelens.sources.sinks import write_table
+from usagelens.sources.sinks import write_table, written
 
 
 def typed_extract(lines: DataFrame, table: str, as_of: dt.datetime) -> DataFrame:
@@ -26,7 +26,9 @@ def typed_extract(lines: DataFrame, table: str, as_of: dt.datetime) -> DataFrame
     """
     schema, defaults = RAW_TABLES[table], RAW_DEFAULTS.get(table, {})
     fields = ", ".join(f"`{name}` string" for name in schema.names)
-    found = lines.select("value", F.json_object_keys("value").alias("keys"), F.from_json("value", fields).alias("row"))
+    # Through the explode each line is decoded once, and not again for every use of a field.
+    decoded = F.struct("value", F.json_object_keys("value").alias("keys"), F.from_json("value", fields).alias("row"))
+    found = lines.select(F.explode(F.array(decoded)).alias("line")).select("line.*")
     columns, fits = [], [F.col("keys").isNotNull()]
     for f in schema.fields:
         text = F.col("row")[f.name]
@@ -50,7 +52,7 @@ def land_extracts(extracts: dict[str, DataFrame], out_dir: str, as_of: dt.dateti
     """
     for table, lines in extracts.items():
         rows = typed_extract(lines, table, as_of)
-        write_table(rows.where("accepted").drop("value", "accepted"), out_dir, table)
-        write_table(rows.where("not accepted").select("value"), out_dir, f"{table}_rejected")
-
-
+        landed = written(rows.where("accepted").drop("value", "accepted"), out_dir, table)
+        # Lines are decoded a second time only if some did not land.
+        rejected = rows.where("not accepted") if landed.count() < lines.count() else lines.where("false")
+        write_table(rejected.select("value"), out_dir, f"{table}_rejected")
