@@ -97,6 +97,18 @@ def test_entities_without_a_valid_document_count_as_attempted(spark, sf0001):
     assert [tuple(r) for r in audit.audit_entities(docs.limit(0), wh.entities).collect()] == [("entities", None, 0, 0, 0, None)]
 
 
+def test_merge_with_stored_keys_finds_new_ones_without_the_usage_table(spark):
+    old = usage_table(spark, [(1, "owl", "a", "5", "2025-01"), (7, "fox", "a", "4", "2025-01"), (8, None, "a", "4", "2025-01")])
+    writes = spark.createDataFrame([("owl", "a", "2025-01", Decimal(6), 1, 9), ("new", "a", "2025-01", Decimal(1), 2, 3)],
+                                   "entity_name string, format string, month_year string, usage_percentage decimal(8,4), "
+                                   "rank_position int, raw_count long")
+    known = spark.createDataFrame(loads.known_keys(old, writes).collect(), "entity_name string, format string, month_year string, id long")
+    merged, keys = loads.merge_usage(old, writes, AS_OF, existing=known)
+    assert sorted((r.id, r.entity_name, r.usage_percentage) for r in merged.collect()) == [
+        (1, "owl", Decimal(6)), (7, "fox", Decimal(4)), (8, None, Decimal(4)), (9, "new", Decimal(1))]
+    assert {(r.entity_name, r.id, r.is_new) for r in keys.collect()} == {("owl", 1, False), ("new", 9, True)}
+
+
 def test_extract_lines_are_decoded_once(spark):
     lines = spark.createDataFrame([('{"id": 1}',)], "value string")
     landed = typed_extract(lines, "usage_stats", AS_OF).where("accepted").drop("value", "accepted")

@@ -98,15 +98,22 @@ def assign_new_ids(new_keys: DataFrame, base_id: DataFrame) -> DataFrame:
             .drop("base", "offset"))
 
 
-def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime,
-                highest: int | None = None) -> tuple[DataFrame, DataFrame]:
+def known_keys(old: DataFrame, writes: DataFrame) -> DataFrame:
+    """The written keys that the usage table has already, with their ids."""
+    return old.select(*USAGE_KEY, "id").join(writes.select(*USAGE_KEY), list(USAGE_KEY), "inner")
+
+
+def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime, highest: int | None = None,
+                existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the latest write per key to the usage table.
 
     Returns (merged table, written keys with id and is_new).  Existing keys
     keep their id and take usage, rank, raw count and created_at = as_of; new
     keys get fresh ids; untouched rows, including rows with null key parts
     (which never match), stay as they are.  ``highest`` is the largest id given
-    so far, if ``old`` is only a part of the table.
+    so far, if ``old`` is only a part of the table.  ``existing`` are the
+    ``known_keys``, for callers that have stored them: new keys are then found
+    without going through the usage table again.
     """
     ts = F.lit(as_of).cast("timestamp_ntz")
     w = writes.select(*USAGE_KEY, *[F.col(c).alias(f"new_{c}") for c in
@@ -121,8 +128,8 @@ def merge_usage(old: DataFrame, writes: DataFrame, as_of: dt.datetime,
         "month_year",
         F.when(hit, F.col("new_raw_count")).otherwise(F.col("raw_count")).alias("raw_count"),
         F.when(hit, ts).otherwise(F.col("created_at")).alias("created_at"))
-    existing = old.select(*USAGE_KEY, "id").join(writes.select(*USAGE_KEY), list(USAGE_KEY), "inner")
-    new = writes.join(old.select(*USAGE_KEY), list(USAGE_KEY), "left_anti")
+    existing = known_keys(old, writes) if existing is None else existing
+    new = writes.join(existing.select(*USAGE_KEY), list(USAGE_KEY), "left_anti")
     known = F.coalesce(F.max("id"), F.lit(0)) if highest is None else F.lit(highest)
     base = old.agg(known.cast("bigint").alias("base"))
     new = assign_new_ids(new, base)

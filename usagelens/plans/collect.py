@@ -89,7 +89,8 @@ def collect_usage(spark: SparkSession, usage_reports: DataFrame, usage_stats: Da
     write_table(writes, out_dir, "usage_writes")
     writes = read_written(spark, out_dir, "usage_writes")
 
-    merged, keys = loads.merge_usage(usage_stats, writes, as_of)
+    write_table(loads.known_keys(usage_stats, writes), out_dir, "usage_known_keys")
+    merged, keys = loads.merge_usage(usage_stats, writes, as_of, existing=read_written(spark, out_dir, "usage_known_keys"))
     write_table(keys, out_dir, "usage_ids")
     write_table(merged, out_dir, "usage_stats")
     usage = read_written(spark, out_dir, "usage_stats")

@@ -55,7 +55,8 @@ class UsageReportStream:
         newer = stored(writes.join(prior, list(loads.USAGE_KEY), "left")
                        .where(F.col("prior").isNull() | (F.col("stamp") > F.col("prior"))).drop("prior"), "newer")
         months = self.state.touched("usage_stats", newer)
-        merged, _ = loads.merge_usage(self.state.current("usage_stats", months), newer, self.as_of, last.highest)
+        old = self.state.current("usage_stats", months)
+        merged, _ = loads.merge_usage(old, newer, self.as_of, last.highest, stored(loads.known_keys(old, newer), "known"))
         stamps = (self.state.current(STAMPS, months).join(newer.select(*loads.USAGE_KEY), list(loads.USAGE_KEY), "left_anti")
                   .unionByName(newer.select(*loads.USAGE_KEY, "stamp")))
         self.state.write(batch_id, {"usage_stats": (merged, months), STAMPS: (stamps, months)}, "id")
