@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from usagelens.llm.similar import similar_groups
+import numpy as np
+
+from usagelens.llm.similar import JoinRule, commonness, shared_shingles, similar_groups, with_sets
 
 
 def shingles(text):
@@ -40,3 +42,21 @@ def test_groups_match_all_pairs(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shingles_shared_by_sets_of_unlike_sizes_are_not_kept(spark):
+    def words(letter, n):
+        return " ".join(f"{letter}{i}" for i in range(n))
+
+    def kept(*texts):
+        sets = with_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        return [table.select("node").distinct().count() for table in shared_shingles(sets, JoinRule())]
+
+    quote, body = words("a", 60), words("b", 400)
+    assert kept(quote, f"{quote} {body}", f"{body} {words('c', 3000)}") == [0, 0]
+    assert kept(quote, f"{quote} more") == [2, 2]
+
+
+def test_common_shingles_stand_out_among_many_rare_ones():
+    rare, common = commonness(np.array([1040, 1300], np.uint32))
+    assert 0 < rare < common

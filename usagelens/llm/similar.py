@@ -133,8 +133,17 @@ def numbers_in(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]].view(np.uint64)
 
 
+def commonness(counts: np.ndarray) -> np.ndarray:
+    """Steps of the square root of a count.
+
+    In a large corpus each slot counts many rare shingles.  How much that
+    varies grows with the square root, so a step means as much at any size.
+    """
+    return np.minimum(4 * np.sqrt(counts, dtype=np.float32), 65535).astype(np.uint16)
+
+
 def hashed_counts(values: DataFrame) -> np.ndarray:
-    """How many 64-bit numbers fall in each of SLOTS hashed slots.
+    """The ``commonness`` of the 64-bit numbers in each of SLOTS hashed slots, 0 in an empty one.
 
     ``values`` has one column, of numbers or of binary strings that hold many.
     Tasks count their own rows and Spark adds the counts, whose size is fixed.
@@ -157,12 +166,12 @@ def hashed_counts(values: DataFrame) -> np.ndarray:
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32)
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                              pa.array([s.tobytes() for s in sums.values()])], names=["part", "counts"])
+                                              pa.array([commonness(s).tobytes() for s in sums.values()])], names=["part", "counts"])
 
     kind = "part int, counts binary"
-    total = np.zeros((SLOTS // CHUNK, CHUNK), np.uint32)
+    total = np.zeros((SLOTS // CHUNK, CHUNK), np.uint16)
     for row in values.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
-        total[row.part] = np.frombuffer(row.counts, np.uint32)
+        total[row.part] = np.frombuffer(row.counts, np.uint16)
     return total.ravel()
 
 
@@ -188,7 +197,7 @@ def first_shingles(sets: DataFrame, classes: np.ndarray, order: int, rule: JoinR
                 seen.add(nodes[i])
                 tokens = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint64)
                 most = len(tokens) - -(-len(tokens) * rule.num // rule.den) + 1
-                rank = classes[slot(tokens)].astype(np.uint64) << np.uint64(58) | mix(tokens, MIXERS[order % 4] + 2 * order) >> np.uint64(6)
+                rank = classes[slot(tokens)].astype(np.uint64) << np.uint64(48) | mix(tokens, MIXERS[order % 4] + 2 * order) >> np.uint64(16)
                 first = np.argpartition(rank, most - 1)[:most] if most < len(tokens) else np.arange(len(tokens))
                 first = first[np.argsort(rank[first])]
                 found.append((tokens[first], nodes[i], len(tokens)))
@@ -232,17 +241,21 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: JoinRule) -> DataFrame:
 
 
 def shared_shingles(sets: DataFrame, rule: JoinRule) -> list[DataFrame]:
-    """For each order, the first shingles that several sets have: rows (token, node, size, place).
+    """For each order, the first shingles that several sets of fitting sizes have: rows (token, node, size, place).
 
-    A set without any is not looked at under the next order.
+    A set without any is not looked at under the next order.  If not even the
+    sets next in size fit, no other set with that shingle does.
     """
-    counts = hashed_counts(sets.select("shingles"))
-    classes = np.log2(np.maximum(counts, 1)).astype(np.uint8)
-    same = Window.partitionBy("token")
+    classes = hashed_counts(sets.select("shingles"))
+    by_size = Window.partitionBy("token").orderBy("size")
+    same = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, smaller, larger = F.col("size"), F.lag("size").over(by_size), F.lead("size").over(by_size)
+    fits = ((smaller * rule.den >= size * rule.num)
+            | ((size - F.col("place")) * (rule.num + rule.den) >= (size + larger) * rule.num))
     among, found = None, []
     for order in range(rule.orders):
         rows = first_shingles(sets, classes, order, rule, among)
-        several = rows.withColumn("several", F.min("node").over(same) != F.max("node").over(same))
+        several = rows.withColumn("several", (F.min("node").over(same) != F.max("node").over(same)) & fits)
         found.append(stored(several.where("several").drop("several").distinct(), "shared"))
         among = hashed_counts(found[-1].select("node").distinct()) > 0
     return found
