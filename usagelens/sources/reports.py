@@ -1,9 +1,11 @@
 """Landed usage reports: parse whole report files into typed rows.
 
-A report is one row holding the whole file text.  The grammar is applied
-with column expressions on the split lines of that row, so parsing needs no
-shuffle and no Python: the header position and the battle-total lines are
-found by scanning the line array once, then each exploded line is typed.
+A report is one row holding the whole file text.  Many reports fit into one
+small compressed file, which a single task would parse, so they are dealt out
+over the cluster first.  The grammar is applied with column expressions on the
+split lines of a report, without Python: the header position and the
+battle-total lines are found by scanning the line array once, then each
+exploded line is split and typed.
 
 Grammar: split on newlines and strip each line.  A line containing
 ``Total battles:`` sets the running total to its first digit run (0 before
@@ -32,8 +34,8 @@ VERSION_KEY = ("report_path", "fetched_at", "content_hash")
 
 
 def _number_text(piece: Column) -> Column:
-    # Strip the piece, then drop trailing percent signs.
-    return F.regexp_replace(strip_text(piece), "%+$", "")
+    # Drop the trailing percent signs of a stripped piece.
+    return F.regexp_replace(piece, "%+$", "")
 
 
 def _decimal(text: Column) -> Column:
@@ -73,11 +75,14 @@ def _report_lines(reports: DataFrame, header_marker: str) -> DataFrame:
     """One row per line of each report, carrying the file's header position and battle totals.
 
     The header position and the (usually single) battle-total lines are
-    computed in a projection of their own below ``posexplode``, so they are
-    evaluated once per file rather than once per emitted line, and the file
-    text is not carried past the explode.
+    computed in a projection of their own below ``posexplode_outer``, so they
+    are evaluated once per file rather than once per emitted line, and the file
+    text is not carried past the explode.  The outer form keeps Spark from
+    splitting the text again just to drop reports without lines; a null text
+    gives one null line.
     """
-    per_file = reports.select(
+    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_file = reports.select("report_path", "fetched_at", "content").repartition(tasks).select(
         "report_path", "fetched_at",
         F.sha2(F.col("content"), 256).alias("content_hash"),
         F.transform(F.split(F.col("content"), "\n"), strip_text).alias("lines"))
@@ -86,29 +91,35 @@ def _report_lines(reports: DataFrame, header_marker: str) -> DataFrame:
         _first_header(F.col("lines"), header_marker).alias("header"),
         _total_lines(F.col("lines")).alias("totals"))
     return per_file.select("report_path", "fetched_at", "content_hash", "header", "totals",
-                           F.posexplode("lines").alias("i", "line"))
+                           F.posexplode_outer("lines").alias("i", "line"))
 
 
 def explode_rows(reports: DataFrame, header_marker: str = HEADER_MARKER) -> DataFrame:
-    """Typed rows of every report row (repeated input rows repeat), with version key columns."""
-    lines = _report_lines(reports, header_marker)
-    p = F.split(F.col("line"), r"\|")
+    """Typed rows of every report row (repeated input rows repeat), with version key columns.
+
+    The stripped pieces of a line pass through a one-element ``explode``; else
+    Spark would copy the split into every expression and filter that reads one.
+    """
+    after_header = F.coalesce(F.col("i") > F.col("header"), F.lit(False))
+    lines = _report_lines(reports, header_marker).where(
+        after_header & F.col("line").startswith("|") & ~F.col("line").startswith("| Rank"))
+    pieces = F.transform(F.split(F.col("line"), r"\|"), strip_text)
+    lines = lines.select("report_path", "fetched_at", "content_hash", "totals", "i",
+                         F.explode(F.array(pieces)).alias("pieces"))
 
     def piece(n: int) -> Column:
-        return F.try_element_at(p, F.lit(n + 1))
+        return F.try_element_at(F.col("pieces"), F.lit(n + 1))
 
-    is_row = ((F.col("i") > F.col("header")) & F.col("line").startswith("|")
-              & ~F.col("line").startswith("| Rank") & (F.size(p) >= 6))
     total = F.try_element_at(F.filter("totals", lambda t: t["i"] <= F.col("i")), F.lit(-1))["v"]
     usage_text = _number_text(piece(3))
-    typed = lines.where(is_row).select(
+    typed = lines.where(F.size("pieces") >= 6).select(
         "report_path", "fetched_at", "content_hash",
         (F.col("i") + 1).cast("int").alias("line_no"),
-        try_cast(strip_text(piece(1)), "int").alias("rank"),
-        F.lower(strip_text(piece(2))).alias("entity_name"),
+        try_cast(piece(1), "int").alias("rank"),
+        F.lower(piece(2)).alias("entity_name"),
         usage_text.alias("usage_text"),
         _decimal(usage_text).alias("usage_percentage"),
-        try_cast(strip_text(piece(4)), "bigint").alias("raw_count"),
+        try_cast(piece(4), "bigint").alias("raw_count"),
         _decimal(_number_text(piece(5))).alias("raw_percentage"),
         F.coalesce(total, F.lit(0).cast("bigint")).alias("total_battles"),
         path_format(F.col("report_path")).alias("format"),
