@@ -60,3 +60,16 @@ def test_shingles_shared_by_sets_of_unlike_sizes_are_not_kept(spark):
 def test_common_shingles_stand_out_among_many_rare_ones():
     rare, common = commonness(np.array([1040, 1300], np.uint32))
     assert 0 < rare < common
+
+
+def test_packed_texts_take_less_room_than_their_sets(spark):
+    text = " ".join(f"word{i % 97} of{i % 89}" for i in range(400))
+    row = with_sets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert 0 < 2 * len(row.text) < 8 * row.size
+
+
+def test_shingles_of_two_sets_that_come_too_late_for_a_link_are_not_kept(spark):
+    body = " ".join(f"a{i}" for i in range(174))
+    texts = [(k, f"{body} " + " ".join(f"{letter}{i}" for i in range(30))) for k, letter in enumerate("bc")]
+    sets = with_sets(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert shared_shingles(sets, JoinRule())[0].count() == 0

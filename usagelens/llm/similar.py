@@ -9,6 +9,9 @@ shingle under every order before its sets are compared.
 Equal sets count as one node.  Of a group of near copies, each is first
 compared with the copy that has the fewest rare shingles.  After that, only
 pairs between different groups are left to look at.
+
+A set takes several times the room of its compressed text.  So packed texts are
+kept and sent, and tasks make the sets anew wherever they need them.
 """
 
 from __future__ import annotations
@@ -106,31 +109,54 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield mix(rolled[b - a - 1][a:a + 1] + np.uint64(b - a), MIXERS[2]) if b > a else full[:0]
 
 
+def packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, after four bytes that tell its length; a null counts as empty."""
+    codec = pa.Codec("zstd")
+    plain = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return pa.array([len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in plain], pa.binary())
+
+
+def sets_in(column: pa.Array) -> Iterator[np.ndarray]:
+    """The ``shingle_sets`` of a column of ``packed`` texts, made a few texts at a time."""
+    codec = pa.Codec("zstd")
+    held: list[bytes] = []
+    size = 0
+    for item in column:
+        data = item.as_buffer()
+        length = int.from_bytes(data[:4], "little")
+        if held and size + length > 1 << 20:
+            yield from shingle_sets(pa.array(held, pa.large_binary()))
+            held, size = [], 0
+        held.append(codec.decompress(data[4:], length, asbytes=True) if length else b"")
+        size += length
+    if held:
+        yield from shingle_sets(pa.array(held, pa.large_binary()))
+
+
 def with_sets(docs: DataFrame) -> DataFrame:
-    """Id, set size, a hash of the set (``node``) and the set of every row of ``docs`` (doc_id, text)."""
+    """Id, set size, a hash of the set (``node``) and the ``packed`` text of every row of ``docs`` (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             sets = list(shingle_sets(batch.column(1)))
-            packed = [s.tobytes() for s in sets]
-            nodes = [int.from_bytes(blake2b(s, digest_size=8).digest(), "little", signed=True) for s in packed]
+            nodes = [int.from_bytes(blake2b(s, digest_size=8).digest(), "little", signed=True) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(packed, pa.binary())], names=["doc_id", "size", "node", "shingles"])
+                 packed(batch.column(1))], names=["doc_id", "size", "node", "text"])
 
     return (docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-            .mapInArrow(run, "doc_id long, size long, node long, shingles binary"))
+            .mapInArrow(run, "doc_id long, size long, node long, text binary"))
 
 
 def slot(values: np.ndarray) -> np.ndarray:
     return (mix(values, MIXERS[4]) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
 
 
-def numbers_in(column: pa.Array) -> np.ndarray:
-    """The 64-bit numbers of a column without nulls that holds one, or a binary string of many, in each row."""
+def numbers_in(column: pa.Array) -> Iterator[np.ndarray]:
+    """The 64-bit numbers of a column without nulls, or the shingles of each of its ``packed`` texts."""
     if column.type == pa.int64():
-        return column.to_numpy().view(np.uint64)
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]].view(np.uint64)
+        yield column.to_numpy().view(np.uint64)
+    else:
+        yield from sets_in(column)
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:
@@ -145,25 +171,26 @@ def commonness(counts: np.ndarray) -> np.ndarray:
 def hashed_counts(values: DataFrame) -> np.ndarray:
     """The ``commonness`` of the 64-bit numbers in each of SLOTS hashed slots, 0 in an empty one.
 
-    ``values`` has one column, of numbers or of binary strings that hold many.
+    ``values`` has one column, of numbers or of ``packed`` texts, whose shingles count.
     Tasks count their own rows and Spark adds the counts, whose size is fixed.
+    Most counts of a task are small, so they are sent compressed, low bytes first.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.uint32)
         for batch in batches:
-            found = numbers_in(batch.column(0)) if len(batch) else np.empty(0, np.uint64)
-            for at in range(0, len(found), 1 << 20):
-                total += np.bincount(slot(found[at:at + (1 << 20)]), minlength=SLOTS).astype(np.uint32)
+            for found in numbers_in(batch.column(0)) if len(batch) else ():
+                np.add.at(total, slot(found), np.uint32(1))
         for part, counts in enumerate(total.reshape(-1, CHUNK)):
             if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()])],
-                                                 names=["part", "counts"])
+                packed = pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], names=["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32)
+                counts = np.frombuffer(pa.decompress(counts, 4 * CHUNK, codec="zstd"), np.uint8)
+                sums[part] = sums.get(part, 0) + np.ascontiguousarray(counts.reshape(4, -1).T).view(np.uint32).ravel()
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
                                               pa.array([commonness(s).tobytes() for s in sums.values()])], names=["part", "counts"])
@@ -190,12 +217,9 @@ def first_shingles(sets: DataFrame, classes: np.ndarray, order: int, rule: JoinR
         for batch in batches:
             nodes = batch.column(0).to_numpy()
             wanted = among[slot(nodes.view(np.uint64))] if among is not None else np.ones(len(nodes), bool)
+            new = [i for i in np.flatnonzero(wanted).tolist() if nodes[i] not in seen and not seen.add(nodes[i])]
             found: list[tuple] = []
-            for i in np.flatnonzero(wanted).tolist():
-                if nodes[i] in seen:
-                    continue
-                seen.add(nodes[i])
-                tokens = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint64)
+            for i, tokens in zip(new, sets_in(batch.column(1).take(pa.array(new, pa.int64()))), strict=True):
                 most = len(tokens) - -(-len(tokens) * rule.num // rule.den) + 1
                 rank = classes[slot(tokens)].astype(np.uint64) << np.uint64(48) | mix(tokens, MIXERS[order % 4] + 2 * order) >> np.uint64(16)
                 first = np.argpartition(rank, most - 1)[:most] if most < len(tokens) else np.arange(len(tokens))
@@ -210,7 +234,7 @@ def first_shingles(sets: DataFrame, classes: np.ndarray, order: int, rule: JoinR
                      pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))],
                     names=["token", "node", "size", "place"])
 
-    return (sets.where("size > 0").select("node", "shingles")
+    return (sets.where("size > 0").select("node", "text")
             .mapInArrow(run, "token long, node long, size int, place int"))
 
 
@@ -225,18 +249,17 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: JoinRule) -> DataFrame:
 
     def agree(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for a, b in zip(left, right, strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+        for a, b in zip(sets_in(left), sets_in(right), strict=True):
             both = np.sort(np.concatenate([a, b]))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             found.append(rule.den * shared >= rule.num * (len(both) - shared))
         return pa.array(found, pa.bool_())
 
-    known = stored(sets.where(F.arrow_udf(present, "boolean")("node")).groupBy("node")
-                   .agg(F.first("shingles").alias("shingles")), "compared")
+    # Both joins need the texts by node, so Spark shuffles them once for the two.
+    known = sets.where(F.arrow_udf(present, "boolean")("node")).groupBy("node").agg(F.first("text").alias("text"))
     found = stored(pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
                    .where(F.arrow_udf(agree, "boolean")("left", "right")).select("a", "b"), "links")
-    discard(pairs, known)
+    discard(pairs)
     return found
 
 
@@ -244,14 +267,18 @@ def shared_shingles(sets: DataFrame, rule: JoinRule) -> list[DataFrame]:
     """For each order, the first shingles that several sets of fitting sizes have: rows (token, node, size, place).
 
     A set without any is not looked at under the next order.  If not even the
-    sets next in size fit, no other set with that shingle does.
+    sets next in size fit, no other set with that shingle does.  Most shingles
+    shared by chance are in two sets only, whose places mostly rule a link out.
     """
-    classes = hashed_counts(sets.select("shingles"))
+    classes = hashed_counts(sets.where("size > 0").select("text"))
     by_size = Window.partitionBy("token").orderBy("size")
     same = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, smaller, larger = F.col("size"), F.lag("size").over(by_size), F.lead("size").over(by_size)
     fits = ((smaller * rule.den >= size * rule.num)
             | ((size - F.col("place")) * (rule.num + rule.den) >= (size + larger) * rule.num))
+    other = F.coalesce(smaller, larger)
+    left = F.least(size - F.col("place"), other - F.coalesce(F.lag("place").over(by_size), F.lead("place").over(by_size)))
+    fits &= (F.count("*").over(same) > 2) | (left * (rule.num + rule.den) >= (size + other) * rule.num)
     among, found = None, []
     for order in range(rule.orders):
         rows = first_shingles(sets, classes, order, rule, among)
