@@ -131,3 +131,12 @@ def test_absent_fields_take_defaults_and_nulls_stay(spark, scratch):
         assert [(r.id, r.usage_percentage, r.created_at) for r in wh.usage_stats.collect()] == [(1, Decimal("12.3456"), AS_OF)]
         rejected = spark.read.parquet(os.path.join(scratch, "entities_rejected.parquet")).collect()
         assert sorted(str(r.value) for r in rejected) == sorted(map(str, lines[2:]))
+
+
+def test_rows_of_reports_are_counted_without_a_shuffle_by_line(spark):
+    text = "Total battles: 9\n| Rank | Entity |\n| 1 | Ash Owl | 5.0% | 10 | 5.0% |\n| 2 | Elm | 4.0% | 9 | 4.0% |\n"
+    reports = spark.createDataFrame([("2024-01/a-1695.txt", text)] * 2, "report_path string, content string").selectExpr(
+        "report_path", "timestamp_ntz'2024-02-01' fetched_at", "content")
+    versions = loads.report_versions(reports)
+    assert [(v.reason, v.rows_parsed) for v in versions.collect()] == [(None, 2)]
+    assert "line_no" not in versions._jdf.queryExecution().executedPlan().toString()

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.numeric import try_cast
 
-# Leading or trailing whitespace, as a line strip removes it (spaces, tabs, CR, LF, FF, VT).
-_EDGE_SPACE = r"^\s+|\s+$"
+# Whitespace, as a line strip removes it.
+_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_text(c: Column) -> Column:
     """Remove leading and trailing whitespace, carriage returns included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_SPACE))
 
 
 def url_id(url: Column) -> Column:

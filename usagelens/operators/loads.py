@@ -33,18 +33,19 @@ def report_versions(reports: DataFrame, rows: DataFrame | None = None) -> DataFr
     breaks: not requested, no parsed row, a name over 100 characters, or a
     usage that does not fit DECIMAL(8,4) after rounding to 4 places.  A
     version is named by the SHA-256 of its content, so neither the
-    deduplication nor the per-version counts shuffle the file text.  Rows
-    are counted by distinct line number, so a file landed twice counts once.
+    deduplication nor the per-version counts shuffle the file text.  A file
+    landed twice has every row twice, so rows are divided by landed copies.
     ``rows`` are the reports' parsed rows, for callers that have stored them.
     """
     versions = reports.select("report_path", "fetched_at",
-                              F.sha2(F.col("content"), 256).alias("content_hash")).distinct()
+                              F.sha2(F.col("content"), 256).alias("content_hash")).groupBy(*VERSION_KEY).agg(
+        F.count(F.lit(1)).alias("copies"))
     stats = (explode_rows(reports) if rows is None else rows).groupBy(*VERSION_KEY).agg(
-        F.count_distinct("line_no").alias("rows_parsed"),
+        F.count(F.lit(1)).alias("rows_landed"),
         F.bool_or(F.char_length("entity_name") > MAX_NAME_LENGTH).alias("long_name"),
         F.bool_or(try_cast(F.col("usage_text"), "decimal(8,4)").isNull()).alias("overflow"))
     v = versions.join(stats, list(VERSION_KEY), "left")
-    n = F.coalesce(F.col("rows_parsed"), F.lit(0).cast("bigint"))
+    n = F.coalesce(F.expr("rows_landed div copies"), F.lit(0).cast("bigint"))
     reason = (F.when(~F.col("report_path").endswith(REQUESTED_SUFFIX), "not_requested")
               .when(n == 0, "empty")
               .when(F.col("long_name"), "name_too_long")

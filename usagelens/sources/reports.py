@@ -35,7 +35,7 @@ VERSION_KEY = ("report_path", "fetched_at", "content_hash")
 
 def _number_text(piece: Column) -> Column:
     # Drop the trailing percent signs of a stripped piece.
-    return F.regexp_replace(piece, "%+$", "")
+    return F.rtrim(piece, F.lit("%"))
 
 
 def _decimal(text: Column) -> Column:
